@@ -69,11 +69,7 @@ def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period
     the smallest.  A player counts the match when the match has two or more reported
     participants, or one that is someone else.
     """
-    part = (
-        match_players.filter(_in_range("start_ts", days))
-        .select("match_id", "user_id", F.to_date("start_ts").alias("log_dt"))
-        .distinct()
-    )
+    part = match_players.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).distinct()
     reported = reported_players(complaints).withColumn("_reported", F.lit(True))
     flagged = part.join(reported, "user_id", "left")
     rep_user = F.when(F.col("_reported"), F.col("user_id"))
@@ -82,6 +78,7 @@ def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period
         flagged.withColumn("_n_rep", F.size(F.collect_set(rep_user).over(in_match)))
         .withColumn("_min_rep", F.min(rep_user).over(in_match))
         .filter((F.col("_n_rep") >= 2) | ((F.col("_n_rep") == 1) & (F.col("_min_rep") != F.col("user_id"))))
+        .filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
     )
     return counted.groupBy("log_dt", "user_id").agg(
         F.countDistinct("match_id").cast("int").alias("sess_with_abusers_amt")
@@ -120,6 +117,12 @@ def daily_pings(pings: DataFrame, days: Period = DATA_RANGE) -> DataFrame:
     )
 
 
+def _rate(flag_col: str):
+    """Share of true values among the non-null ones; null when there are none."""
+    n = F.count(flag_col)
+    return F.when(n > 0, F.sum(F.col(flag_col).cast("int")).cast("double") / n)
+
+
 def daily_sessions(match_players: DataFrame, days: Period = DATA_RANGE) -> DataFrame:
     """Match performance per player and day of match start.
 
@@ -131,8 +134,8 @@ def daily_sessions(match_players: DataFrame, days: Period = DATA_RANGE) -> DataF
     deaths = F.sum("deaths")
     return rows.groupBy(F.to_date("start_ts").alias("log_dt"), "user_id").agg(
         F.when(deaths != F.lit(0), kills.cast("double") / deaths.cast("double")).alias("kd"),
-        (F.sum(F.col("won").cast("int")).cast("double") / F.count("won")).alias("win_rate"),
-        (F.sum(F.col("left_early").cast("int")).cast("double") / F.count("left_early")).alias("leavings_rate"),
+        _rate("won").alias("win_rate"),
+        _rate("left_early").alias("leavings_rate"),
         F.sum("seconds").cast("double").alias("session_player"),
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{5,})$")
 
 
-class _Fs:
+class FileSystemClient:
     """Hadoop FileSystem calls, so the store works on any cluster file system."""
 
     def __init__(self, spark: SparkSession):
@@ -46,7 +46,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _Fs(spark)
+        self.fs = FileSystemClient(spark)
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -16,6 +16,7 @@ from churnkit.operators.lookback import lookback_days, lookback_means, window_na
 from churnkit.operators.profiles import PROFILE_COLUMNS, profile_table
 from churnkit.operators.rollups import ROLLUPS
 from churnkit.params import DATA_RANGE, LEVEL_BAND, SEED, TRAIN_PERIOD, WINDOWS, Period
+from churnkit.session import ensure_checkpoint_dir
 
 BASE_COLUMNS = ("level", "donate_total")
 
@@ -45,6 +46,10 @@ def build_matrix(tables, period: Period = TRAIN_PERIOD, windows=WINDOWS, data_ra
     if sample is None:
         sample = churn_sample(tables.accounts(), tables.level_snapshots(), tables.payment_txns(),
                               period, level_band, seed=seed)
+    # The cohort is read by every per-source block and by the profile; materialising it
+    # once keeps each raw table to a single scan in the matrix plan.
+    ensure_checkpoint_dir(sample.sparkSession)
+    sample = sample.checkpoint(eager=True)
     days = lookback_days(period, windows, data_range)
     base_cols = ["user_id", *(["is_churned"] if label else []), *BASE_COLUMNS]
     matrix = sample.select(*base_cols)

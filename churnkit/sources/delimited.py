@@ -19,6 +19,9 @@ NULL_TOKENS = ("\\N", "None", "NA", "NaN", "")
 
 EXPORT_NULL = "\\N"
 
+# Stands in for a quoted empty field while reading, so it stays apart from an unquoted one (null).
+_EMPTY_MARK = "\u0000empty\u0000"
+
 
 def write_delimited(df: DataFrame, path: str, null_value: str = EXPORT_NULL, header: bool = True,
                     sep: str = ";", mode: str = "errorifexists") -> None:
@@ -70,6 +73,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, null_tokens=NULL
         .option("header", str(header).lower())
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -79,6 +83,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, null_tokens=NULL
     tokens = [t for t in null_tokens]
     cols = []
     for f in declared.fields:
-        field = F.when(~F.coalesce(F.col(f.name).isin(*tokens), F.lit(True)), F.col(f.name)) if tokens else F.col(f.name)
+        text = F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+        field = F.when(~F.coalesce(text.isin(*tokens), F.lit(True)), text) if tokens else text
         cols.append(_parse(field, f.dataType, f.name).alias(f.name))
     return raw.select(*cols)

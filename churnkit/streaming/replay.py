@@ -27,7 +27,7 @@ def land_in_arrival_order(rows: DataFrame, landing_dir: str, slices: int = 8) ->
                 part = part.filter(F.col("_arrival") >= F.lit(lo))
             if hi is not None:
                 part = part.filter(F.col("_arrival") < F.lit(hi))
-            part.drop("_arrival").coalesce(1).write.mode("errorifexists").parquet(f"{landing_dir}/slice={i:04d}")
+            part.drop("_arrival").coalesce(1).write.mode("errorifexists").parquet(f"{landing_dir}/arrival-{i:04d}")
     finally:
         ordered.unpersist()
     return landing_dir

@@ -48,10 +48,18 @@ STREAM_SOURCES = {
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1,
                 file_glob: str | None = None) -> DataFrame:
     """A raw table's files as a stream, taken in arrival (file) order."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    schema = RAW_SCHEMAS[table]
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
+    )
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_dir)
+    stream = reader.parquet(source_dir)
+    declared = spark.createDataFrame([], schema).columns
+    # Files may sit in arrival folders at any depth; their names never become columns.
+    return stream.select(*declared)
 
 
 def streaming_rollup(name: str, stream: DataFrame, days: Period = DATA_RANGE) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import midnight
@@ -63,26 +63,26 @@ def reported_players(complaints: DataFrame) -> DataFrame:
 def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period = DATA_RANGE) -> DataFrame:
     """Matches per player and day shared with another participant whom others reported.
 
-    No participant pairs are formed.  Each (match, player, day) is flagged as reported
-    or not with one join to the reported set; a window over the match (a match has a
-    bounded number of rows) then counts its distinct reported participants and keeps
-    the smallest.  A player counts the match when the match has two or more reported
-    participants, or one that is someone else.
+    No participant pairs are formed.  Each distinct (match, player, day) is flagged as
+    reported or not with one join to the reported set; a per-match aggregate (partial
+    on the map side, so even a huge match costs one row per map task) counts the
+    match's distinct reported participants and keeps the smallest; joined back on the
+    match, a player counts it when it has two or more reported participants, or one
+    that is someone else.  Every row of a match counts towards its reported
+    participants, whatever its day; only the counted (player, day) rows are
+    restricted to ``days``.
     """
     part = match_players.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).distinct()
-    reported = reported_players(complaints).withColumn("_reported", F.lit(True))
-    flagged = part.join(reported, "user_id", "left")
-    rep_user = F.when(F.col("_reported"), F.col("user_id"))
-    in_match = Window.partitionBy("match_id")
+    reported = reported_players(complaints)
+    reported_part = part.select("match_id", "user_id").join(reported, "user_id", "left_semi")
+    per_match = reported_part.groupBy("match_id").agg(
+        F.countDistinct("user_id").alias("_n_rep"), F.min("user_id").alias("_min_rep"))
     counted = (
-        flagged.withColumn("_n_rep", F.size(F.collect_set(rep_user).over(in_match)))
-        .withColumn("_min_rep", F.min(rep_user).over(in_match))
-        .filter((F.col("_n_rep") >= 2) | ((F.col("_n_rep") == 1) & (F.col("_min_rep") != F.col("user_id"))))
-        .filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
-    )
-    return counted.groupBy("log_dt", "user_id").agg(
-        F.countDistinct("match_id").cast("int").alias("sess_with_abusers_amt")
+        part.filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
+        .join(per_match, "match_id", "inner")
+        .filter((F.col("_n_rep") >= 2) | (F.col("_min_rep") != F.col("user_id")))
     )
+    return counted.groupBy("log_dt", "user_id").agg(F.count(F.lit(1)).cast("int").alias("sess_with_abusers_amt"))
 
 
 def daily_logins(sessions: DataFrame, days: Period = DATA_RANGE,

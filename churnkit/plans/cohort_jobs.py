@@ -8,6 +8,8 @@ views named as the raw tables; the test suite compares the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,49 +18,71 @@ from churnkit.operators import profiles as pr
 from churnkit.params import AS_OF, LEVEL_BAND, TRAIN_PERIOD, Period
 from churnkit.sources.warehouse import Warehouse
 
-CHURNED_USERS_SQL = """
+
+def _day(d) -> str:
+    return f"DATE '{d.isoformat()}'"
+
+
+def _midnight(d) -> str:
+    return f"TIMESTAMP '{d.isoformat()}'"
+
+
+def churned_users_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
 SELECT CAST(user_id AS VARCHAR) AS user_id, CAST(1 AS INTEGER) AS is_churned,
        CAST(login_last_ts AS DATE) AS login_last_dt
 FROM accounts
 WHERE project_id = 1234
-  AND login_last_ts >= TIMESTAMP '2019-09-01' AND login_last_ts < TIMESTAMP '2019-10-01'
+  AND login_last_ts >= {_midnight(period.start)} AND login_last_ts < {_midnight(period.end)}
 """
 
-RETAINED_USERS_SQL = """
+
+def retained_users_sql(period: Period = TRAIN_PERIOD) -> str:
+    first_before = period.start - dt.timedelta(days=30)
+    last_after = period.end + dt.timedelta(days=30)
+    return f"""
 SELECT CAST(user_id AS VARCHAR) AS user_id, CAST(0 AS INTEGER) AS is_churned,
-       DATE '2019-09-01' + CAST(floor(29 * (('0x' || substr(md5('42:anchor:' || CAST(user_id AS VARCHAR)), 1, 8))::UBIGINT
+       {_day(period.start)} + CAST(floor({period.days - 1} * (('0x' || substr(md5('42:anchor:' || CAST(user_id AS VARCHAR)), 1, 8))::UBIGINT
                                            / 4294967296.0) + 0.5) AS INTEGER) AS login_last_dt
 FROM accounts
 WHERE project_id = 1234
-  AND login_first_ts < TIMESTAMP '2019-08-02' AND login_last_ts > TIMESTAMP '2019-10-31'
+  AND login_first_ts < {_midnight(first_before)} AND login_last_ts > {_midnight(last_after)}
 """
 
-COHORT_LABELS_SQL = f"""
-{CHURNED_USERS_SQL}
+
+def cohort_labels_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+{churned_users_sql(period)}
 UNION ALL
-{RETAINED_USERS_SQL}
+{retained_users_sql(period)}
 """
 
-DAILY_MAX_LEVEL_SQL = """
+
+def daily_max_level_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
 SELECT snap_dt, CAST(user_id AS VARCHAR) AS user_id, CAST(max(level) AS INTEGER) AS level
 FROM level_snapshots
-WHERE snap_dt >= DATE '2019-09-01' AND snap_dt < DATE '2019-10-01' AND level IS NOT NULL
+WHERE snap_dt >= {_day(period.start)} AND snap_dt < {_day(period.end)} AND level IS NOT NULL
 GROUP BY snap_dt, user_id
 """
 
-LEVEL_AT_ANCHOR_SQL = f"""
-WITH cohort AS ({COHORT_LABELS_SQL}),
-levels AS ({DAILY_MAX_LEVEL_SQL})
+
+def level_at_anchor_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+WITH cohort AS ({cohort_labels_sql(period)}),
+levels AS ({daily_max_level_sql(period)})
 SELECT c.user_id, c.is_churned, c.login_last_dt, l.level
 FROM cohort c JOIN levels l ON c.user_id = l.user_id AND c.login_last_dt = l.snap_dt
 WHERE l.level BETWEEN 1 AND 100
 """
 
-_PAYMENT_ROWS_SQL = f"""
-cohort AS ({COHORT_LABELS_SQL}),
+
+def _payment_rows_sql(period: Period) -> str:
+    return f"""
+cohort AS ({cohort_labels_sql(period)}),
 txns AS (
   SELECT DISTINCT txn_id, CAST(global_user_id AS VARCHAR) AS user_id, log_dt, pay_amt
-  FROM payment_txns WHERE project_id IN (10, 20, 30) AND log_dt < DATE '2019-10-01'
+  FROM payment_txns WHERE project_id IN (10, 20, 30) AND log_dt < {_day(period.end)}
 ),
 paid AS (
   SELECT c.user_id, sum(CAST(t.pay_amt AS DECIMAL(38, 10))) AS total
@@ -67,26 +91,44 @@ paid AS (
 )
 """
 
-SPEND_TO_ANCHOR_SQL = f"""
-WITH {_PAYMENT_ROWS_SQL}
+
+def spend_to_anchor_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+WITH {_payment_rows_sql(period)}
 SELECT user_id, CAST(coalesce(total, 0) AS DOUBLE) AS donate_total FROM paid
 """
 
-SPEND_TO_ANCHOR_ALL_SQL = f"""
-WITH {_PAYMENT_ROWS_SQL}
+
+def spend_to_anchor_all_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+WITH {_payment_rows_sql(period)}
 SELECT c.user_id, CAST(coalesce(p.total, 0) AS DOUBLE) AS donate_total
 FROM cohort c LEFT JOIN paid p ON c.user_id = p.user_id
 """
 
-CHURN_SAMPLE_SQL = f"""
-WITH lvl AS ({LEVEL_AT_ANCHOR_SQL}),
-spend AS ({SPEND_TO_ANCHOR_SQL})
+
+def churn_sample_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+WITH lvl AS ({level_at_anchor_sql(period)}),
+spend AS ({spend_to_anchor_sql(period)})
 SELECT l.user_id, l.is_churned, l.login_last_dt, l.level, s.donate_total
 FROM lvl l JOIN spend s ON l.user_id = s.user_id
 """
 
-_LATEST_RECORD_SQL = f"""
-sample AS ({CHURN_SAMPLE_SQL}),
+
+CHURNED_USERS_SQL = churned_users_sql()
+RETAINED_USERS_SQL = retained_users_sql()
+COHORT_LABELS_SQL = cohort_labels_sql()
+DAILY_MAX_LEVEL_SQL = daily_max_level_sql()
+LEVEL_AT_ANCHOR_SQL = level_at_anchor_sql()
+SPEND_TO_ANCHOR_SQL = spend_to_anchor_sql()
+SPEND_TO_ANCHOR_ALL_SQL = spend_to_anchor_all_sql()
+CHURN_SAMPLE_SQL = churn_sample_sql()
+
+
+def _latest_record_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+sample AS ({churn_sample_sql(period)}),
 ranked AS (
   SELECT r.*, rank() OVER (PARTITION BY r.user_id ORDER BY r.created DESC) AS rk
   FROM personal_records r WHERE CAST(r.user_id AS VARCHAR) IN (SELECT user_id FROM sample)
@@ -94,11 +136,13 @@ ranked AS (
 latest AS (SELECT record_id, user_id, dob, gender, phone, created FROM ranked WHERE rk = 1)
 """
 
+
 LATEST_PERSONAL_RECORD_SQL = f"""
-WITH {_LATEST_RECORD_SQL}
+WITH {_latest_record_sql()}
 SELECT record_id, CAST(user_id AS VARCHAR) AS user_id, dob, gender, phone, created FROM latest
 """
 
+
 _BIRTH_DATE = (
     "CASE WHEN regexp_full_match(coalesce(dob, ''), '[0-9]{8}') "
     "THEN CAST(try_strptime(dob, '%Y%m%d') AS DATE) END"
@@ -118,8 +162,10 @@ SELECT user_id,
 FROM accounts WHERE project_id = 1234
 """
 
-PROFILE_TABLE_SQL = f"""
-WITH {_LATEST_RECORD_SQL},
+
+def profile_table_sql(period: Period = TRAIN_PERIOD) -> str:
+    return f"""
+WITH {_latest_record_sql(period)},
 gaps AS ({ACCOUNT_DAY_GAPS_SQL})
 SELECT CAST(g.user_id AS VARCHAR) AS user_id,
        CAST(floor((DATE '2019-11-01' - {_BIRTH_DATE.replace('dob', 'l.dob')}) / 365) AS INTEGER) AS age,
@@ -130,6 +176,9 @@ WHERE CAST(g.user_id AS VARCHAR) IN (SELECT user_id FROM sample)
 """
 
 
+PROFILE_TABLE_SQL = profile_table_sql()
+
+
 def _text_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("user_id", F.col("user_id").cast("string"))
 

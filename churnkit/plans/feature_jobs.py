@@ -263,3 +263,240 @@ def best_threshold_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The F1-maximising threshold of the stand-in scores."""
     return ev.best_threshold(stand_in_scores(spark, tables_dir))
 
+
+
+# SQL statements of the matrix-level results, in DuckDB's dialect over views named as the raw tables.
+
+def _lookback_blocks_sql(period: Period) -> str:
+    from churnkit.operators.rollups import ROLLUPS
+    from churnkit.plans.cohort_jobs import churn_sample_sql
+    from churnkit.plans.daily_jobs import DAILY_SQL, lookback_means_sql
+
+    return ",\n".join(
+        f"lb_{r.name} AS ({lookback_means_sql(DAILY_SQL[r.name], r.metrics, churn_sample_sql(period))})"
+        for r in ROLLUPS
+    )
+
+
+def raw_matrix_wide_sql(period: Period = TRAIN_PERIOD, label: bool = True) -> str:
+    """The wide raw matrix (one column per window mean) as SQL."""
+    from churnkit.operators.rollups import ROLLUPS
+    from churnkit.plans.cohort_jobs import churn_sample_sql, profile_table_sql
+
+    joins = "\n".join(f"LEFT JOIN lb_{r.name} USING (user_id)" for r in ROLLUPS)
+    head = "s.user_id, " + ("s.is_churned, " if label else "") + "s.level, s.donate_total"
+    means = ", ".join(all_window_names())
+    return f"""
+WITH s AS ({churn_sample_sql(period)}),
+{_lookback_blocks_sql(period)},
+prof AS ({profile_table_sql(period)})
+SELECT {head}, {means}, prof.age, prof.gender, prof.days_between_reg_fl, prof.days_between_fl_df,
+       prof.has_return_date, prof.has_phone_number
+FROM s
+{joins}
+JOIN prof USING (user_id)
+"""
+
+
+def _map_sql(names) -> str:
+    return "MAP {" + ", ".join(f"'{n}': CAST({n} AS DOUBLE)" for n in names) + "}"
+
+
+def raw_feature_matrix_sql(period: Period = TRAIN_PERIOD, label: bool = True) -> str:
+    head = "user_id, " + ("is_churned, " if label else "") + "level, donate_total"
+    return f"""
+SELECT {head}, {_map_sql(all_window_names())} AS window_means, age, gender, days_between_reg_fl,
+       days_between_fl_df, has_return_date, has_phone_number
+FROM ({raw_matrix_wide_sql(period, label)})
+"""
+
+
+def _median_sql(expr: str, source: str, where: str = "TRUE") -> str:
+    values = f"(SELECT list_sort(list(CAST({expr} AS DOUBLE))) AS l FROM {source} WHERE {expr} IS NOT NULL AND {where})"
+    return (f"(SELECT CASE WHEN len(l) > 0 THEN (l[(len(l) - 1) // 2 + 1] + l[len(l) // 2 + 1]) / 2.0 END "
+            f"FROM {values})")
+
+
+def cleaning_statistics_sql(source: str = "m") -> str:
+    """One-row statistics over a wide matrix named ``source``."""
+    pings = ",\n       ".join(
+        f"{_median_sql(f'avg_min_ping_{i}', source, f'avg_min_ping_{i} >= 0')} AS ping_median_{i}"
+        for i in range(1, len(WINDOWS) + 1))
+    return f"""
+SELECT {_median_sql('age', source)} AS age_median,
+       round_even({_median_sql('age', source)}, 0) AS age_fill_outlier,
+       (SELECT gender FROM {source} WHERE gender IS NOT NULL GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1)
+         AS gender_mode,
+       {pings}
+"""
+
+
+def _repairs_sql() -> dict:
+    age = "coalesce(CAST(m.age AS DOUBLE), st.age_median)"
+    gender = "coalesce(m.gender, st.gender_mode)"
+    exprs = {
+        "age": f"coalesce(CASE WHEN {age} < 7 OR {age} > 80 THEN st.age_fill_outlier ELSE {age} END, 0.0)",
+        "gender": (f"CASE WHEN (CASE WHEN {gender} IN ('M', 'F') THEN {gender} ELSE st.gender_mode END) = 'M' "
+                   "THEN 1.0 ELSE 0.0 END"),
+        "days_between_reg_fl": "coalesce(greatest(CAST(m.days_between_reg_fl AS DOUBLE), 0.0), 0.0)",
+        "days_between_fl_df": "coalesce(greatest(CAST(m.days_between_fl_df AS DOUBLE), 0.0), 0.0)",
+    }
+    for i in range(1, len(WINDOWS) + 1):
+        c = f"m.avg_min_ping_{i}"
+        exprs[f"avg_min_ping_{i}"] = f"coalesce(CASE WHEN {c} >= 0 THEN {c} ELSE st.ping_median_{i} END, 0.0)"
+    return exprs
+
+
+def _clean_expr(name: str) -> str:
+    return _repairs_sql().get(name, f"coalesce(CAST(m.{name} AS DOUBLE), 0.0)")
+
+
+def clean_matrix_sql(period: Period = TRAIN_PERIOD, label: bool = True) -> str:
+    """The wide cleaned matrix as SQL, statistics over its own rows."""
+    cols = ", ".join(f"{_clean_expr(n)} AS {n}" for n in matrix_feature_names())
+    head = "m.user_id" + (", m.is_churned" if label else "")
+    return f"""
+WITH m AS ({raw_matrix_wide_sql(period, label)}),
+st AS ({cleaning_statistics_sql('m')})
+SELECT {head}, {cols} FROM m, st
+"""
+
+
+RAW_FEATURE_MATRIX_SQL = raw_feature_matrix_sql()
+FEATURE_CSV_ROUNDTRIP_SQL = RAW_FEATURE_MATRIX_SQL
+SCORING_FEATURE_MATRIX_SQL = raw_feature_matrix_sql(SCORE_PERIOD, label=False)
+
+CLEANING_STATISTICS_SQL = f"""
+WITH m AS ({raw_matrix_wide_sql()})
+{cleaning_statistics_sql('m')}
+"""
+
+_WITH_STATS = f"WITH m AS ({raw_matrix_wide_sql()}),\nst AS ({cleaning_statistics_sql('m')})"
+
+REPAIR_AGE_SQL = f"""
+{_WITH_STATS}
+SELECT m.user_id, CASE WHEN coalesce(CAST(m.age AS DOUBLE), st.age_median) < 7
+                         OR coalesce(CAST(m.age AS DOUBLE), st.age_median) > 80
+                       THEN st.age_fill_outlier ELSE coalesce(CAST(m.age AS DOUBLE), st.age_median) END AS age
+FROM m, st
+"""
+
+REPAIR_GENDER_SQL = f"""
+{_WITH_STATS}
+SELECT m.user_id, {_repairs_sql()['gender']} AS gender FROM m, st
+"""
+
+REPAIR_PING_FEATURES_SQL = f"""
+{_WITH_STATS}
+SELECT m.user_id, {", ".join(f"{_repairs_sql()[f'avg_min_ping_{i}']} AS avg_min_ping_{i}" for i in range(1, 6))}
+FROM m, st
+"""
+
+CLAMP_AND_ZERO_FILL_SQL = f"""
+WITH m AS ({raw_matrix_wide_sql()}),
+f AS (SELECT m.user_id, {", ".join(
+    f"{_repairs_sql()[n] if n in cl.GAP_COLUMNS else f'coalesce(CAST(m.{n} AS DOUBLE), 0.0)'} AS {n}"
+    for n in (*CLAMP_FILL_FEATURES, *all_window_names()))}
+      FROM m)
+SELECT user_id, {_map_sql((*CLAMP_FILL_FEATURES, *all_window_names()))} AS features FROM f
+"""
+
+CLEAN_FEATURE_MATRIX_SQL = f"""
+SELECT user_id, is_churned, {_map_sql(matrix_feature_names())} AS features FROM ({clean_matrix_sql()})
+"""
+
+MODEL_INPUT_TABLE_SQL = f"""
+SELECT user_id, is_churned, [{", ".join(MODEL_FEATURES)}] AS features FROM ({clean_matrix_sql()})
+"""
+
+SCORING_INPUT_TABLE_SQL = f"""
+SELECT user_id, [{", ".join(MODEL_FEATURES)}] AS features FROM ({clean_matrix_sql(SCORE_PERIOD, label=False)})
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT user_id, features FROM ({SCORING_INPUT_TABLE_SQL}) ORDER BY user_id, features LIMIT 5
+"""
+
+_SPLIT = "CASE WHEN (('0x' || substr(md5('42:split:' || user_id), 1, 8))::UBIGINT / 4294967296.0) < 0.25 " \
+         "THEN 'holdout' ELSE 'train' END"
+
+FIT_CLEAN_APPLY_SQL = f"""
+WITH t AS (SELECT * FROM ({raw_matrix_wide_sql()}) WHERE {_SPLIT} = 'train'),
+st AS ({cleaning_statistics_sql('t')}),
+m AS ({raw_matrix_wide_sql(SCORE_PERIOD, label=False)}),
+c AS (SELECT m.user_id, {", ".join(f"{_clean_expr(n)} AS {n}" for n in matrix_feature_names())} FROM m, st)
+SELECT user_id, {_map_sql(matrix_feature_names())} AS features FROM c
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT user_id, is_churned, {_SPLIT} AS split FROM ({raw_matrix_wide_sql()})
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH c AS (SELECT split, is_churned, count(*) AS n FROM ({HOLDOUT_SPLIT_SQL}) GROUP BY split, is_churned),
+t AS (SELECT coalesce(sum(n) FILTER (WHERE is_churned = 0), 0) AS maj, coalesce(sum(n) FILTER (WHERE is_churned = 1), 0)
+             AS mn FROM c WHERE split = 'train')
+SELECT c.split, c.is_churned, c.n AS rows,
+       CASE WHEN c.split = 'train' THEN CAST(greatest(floor(0.15 * t.maj - t.mn), 0) AS BIGINT) END AS synthetic_needed
+FROM c, t
+"""
+
+SMOTE_NEIGHBOURS_SQL = f"""
+WITH p AS (
+  SELECT user_id, [{", ".join(matrix_feature_names())}] AS vec,
+         row_number() OVER (ORDER BY user_id, [{", ".join(matrix_feature_names())}]) AS pid
+  FROM ({clean_matrix_sql()}) WHERE is_churned = 1 AND {_SPLIT} = 'train'
+),
+pairs AS (
+  SELECT a.user_id, b.user_id AS neighbour_id, list_distance(a.vec, b.vec) AS distance,
+         row_number() OVER (PARTITION BY a.pid ORDER BY list_distance(a.vec, b.vec), b.user_id, b.vec) AS rank
+  FROM p a JOIN p b ON a.pid <> b.pid
+)
+SELECT user_id, neighbour_id, CAST(rank AS INTEGER) AS rank, distance FROM pairs WHERE rank <= 5
+"""
+
+_SCORES_SQL = """
+SELECT user_id, (('0x' || substr(md5('42:score:' || user_id), 1, 8))::UBIGINT / 4294967296.0) AS score,
+       is_churned AS label
+FROM ({sample})
+"""
+
+
+def _scores_sql() -> str:
+    from churnkit.plans.cohort_jobs import CHURN_SAMPLE_SQL
+
+    return _SCORES_SQL.format(sample=CHURN_SAMPLE_SQL)
+
+
+THRESHOLD_PREDICTIONS_SQL = f"""
+SELECT user_id, score, CAST(CASE WHEN score > 0.28554 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM ({_scores_sql()})
+"""
+
+F1_AT_THRESHOLD_SQL = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE label = 1 AND score > 0.28554) AS tp,
+         count(*) FILTER (WHERE label <> 1 AND score > 0.28554) AS fp,
+         count(*) FILTER (WHERE label = 1 AND score <= 0.28554) AS fn,
+         count(*) FILTER (WHERE label <> 1 AND score <= 0.28554) AS tn
+  FROM ({_scores_sql()})
+)
+SELECT tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1
+FROM c
+"""
+
+BEST_THRESHOLD_F1_SQL = f"""
+WITH s AS ({_scores_sql()}),
+cand AS (SELECT DISTINCT score AS t FROM s UNION SELECT 0.0),
+c AS (
+  SELECT cand.t, count(*) FILTER (WHERE s.label = 1 AND s.score > cand.t) AS tp,
+         count(*) FILTER (WHERE s.label <> 1 AND s.score > cand.t) AS fp,
+         count(*) FILTER (WHERE s.label = 1 AND s.score <= cand.t) AS fn
+  FROM cand, s GROUP BY cand.t
+)
+SELECT t AS threshold, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1, tp, fp, fn
+FROM c ORDER BY f1 DESC, threshold ASC LIMIT 1
+"""

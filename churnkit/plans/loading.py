@@ -118,33 +118,36 @@ def reload_without_duplicates(spark: SparkSession, tables_dir: str, store_root:
     return load_churn_tables(spark, tables_dir, store_root, **params)
 
 
-def ensure_loaded(spark: SparkSession, tables_dir: str, store_root: str | None = None, **params) -> TableStore:
+def ensure_loaded(spark: SparkSession, tables_dir: str, store_root: str | None = None, reload: bool = True,
+                  **params) -> TableStore:
+    """The store with all nine tables: freshly loaded, or (``reload=False``) only the missing ones loaded."""
     store = open_store(spark, tables_dir, store_root)
-    missing = [n for n in TABLE_ORDER if not store.exists(n)]
+    missing = [n for n in TABLE_ORDER if reload or not store.exists(n)]
     if missing:
         load_churn_tables(spark, tables_dir, store.root, start_with=missing[0], **params)
     return store
 
 
 def load_audit(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-               approximate: bool = False) -> DataFrame:
-    """Row count and distinct players of each stored table (loading them first if needed)."""
-    store = ensure_loaded(spark, tables_dir, store_root)
+               approximate: bool = False, reload: bool = True) -> DataFrame:
+    """Row count and distinct players of each stored table (after a fresh load unless ``reload=False``)."""
+    store = ensure_loaded(spark, tables_dir, store_root, reload)
     return spark.createDataFrame([audit_row(store, n, approximate) for n in TABLE_ORDER], AUDIT_SCHEMA)
 
 
-def approx_load_audit(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def approx_load_audit(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                      reload: bool = True) -> DataFrame:
     """Load audit with a HyperLogLog estimate of distinct players (relative error about 2%)."""
-    return load_audit(spark, tables_dir, store_root, approximate=True)
+    return load_audit(spark, tables_dir, store_root, approximate=True, reload=reload)
 
 
 def export_churn_csv(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                     export_dir: str | None = None) -> DataFrame:
+                     export_dir: str | None = None, reload: bool = True) -> DataFrame:
     """Write each stored table to ``;``-separated text with a header; null as ``\\N``.
 
     Returns the rows written per table, counted from the written files.
     """
-    store = ensure_loaded(spark, tables_dir, store_root)
+    store = ensure_loaded(spark, tables_dir, store_root, reload)
     export_dir = export_dir or f"{store.root}/export/{uuid.uuid4().hex}"
     written = []
     for name in TABLE_ORDER:
@@ -155,10 +158,10 @@ def export_churn_csv(spark: SparkSession, tables_dir: str, store_root: str | Non
 
 
 def read_exported_csv(spark: SparkSession, tables_dir: str, path: str | None = None,
-                      store_root: str | None = None) -> DataFrame:
+                      store_root: str | None = None, reload: bool = True) -> DataFrame:
     """Read an exported payments file back with its declared types (exporting it first if no path is given)."""
     if path is None:
-        store = ensure_loaded(spark, tables_dir, store_root)
+        store = ensure_loaded(spark, tables_dir, store_root, reload)
         path = f"{store.root}/export/{uuid.uuid4().hex}/payments"
         write_delimited(store.read("payments", TABLE_SCHEMAS["payments"]), path)
     return read_delimited(spark, path, TABLE_SCHEMAS["payments"])
@@ -174,7 +177,7 @@ def refresh_daily_range(spark: SparkSession, tables_dir: str, refresh: Period |
     """
     if refresh is None:
         refresh = Period(data_range.end - dt.timedelta(days=7), data_range.end)
-    store = ensure_loaded(spark, tables_dir, store_root)
+    store = ensure_loaded(spark, tables_dir, store_root, reload=False)
     tables = Warehouse(spark, tables_dir)
     in_range = (F.col("log_dt") >= F.lit(refresh.start)) & (F.col("log_dt") < F.lit(refresh.end))
     counts = []
@@ -191,3 +194,31 @@ def refresh_daily_range(spark: SparkSession, tables_dir: str, refresh: Period |
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def _table_sql() -> dict:
+    from churnkit.plans.cohort_jobs import CHURN_SAMPLE_SQL, PROFILE_TABLE_SQL
+    from churnkit.plans.daily_jobs import DAILY_SQL
+
+    return {"sample": CHURN_SAMPLE_SQL, "profiles": PROFILE_TABLE_SQL, **DAILY_SQL}
+
+
+# SQL statements of the audit results, in DuckDB's dialect over views named as the raw tables.
+LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST({TABLE_ORDER.index(name) + 1} AS INTEGER) AS position, "
+    f"count(*) AS rows, count(DISTINCT user_id) AS users FROM ({sql})"
+    for name, sql in _table_sql().items()
+)
+LOAD_CHURN_TABLES_SQL = LOAD_AUDIT_SQL
+RESUME_CHURN_LOAD_SQL = LOAD_AUDIT_SQL
+RELOAD_WITHOUT_DUPLICATES_SQL = LOAD_AUDIT_SQL
+
+EXPORT_CHURN_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({sql})" for name, sql in _table_sql().items()
+)
+
+REFRESH_DAILY_RANGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.name}' AS table_name, log_dt, count(*) AS rows FROM ({_table_sql()[r.name]}) "
+    "WHERE log_dt >= DATE '2019-12-25' AND log_dt < DATE '2020-01-01' GROUP BY log_dt"
+    for r in ROLLUPS
+)

@@ -7,18 +7,19 @@ import os
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app: str = "churnkit", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "churnkit", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins at run time (broadcasting a side only once its measured size is
     under the threshold), coalesces small shuffle partitions and splits skewed ones.
+    ``shuffle_partitions`` is left to the cluster's setting unless given; size it so a
+    partition of the largest shuffle fits executor memory, and AQE coalesces the rest.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,6 +27,8 @@ def build_session(master: str | None = None, app: str = "churnkit", shuffle_part
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

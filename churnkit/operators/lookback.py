@@ -54,10 +54,30 @@ def lookback_means(cohort: DataFrame, daily: DataFrame, metrics, windows=WINDOWS
         .withColumn("_offset", offset)
         .filter(F.col("_offset").between(lo_all, hi_all))
     )
+    types = dict(daily.dtypes)
     aggs = []
     for m in metrics:
         for i, (lo, hi) in enumerate(windows, start=1):
-            value = F.when(F.col("_offset").between(lo, hi), F.col(m).cast("double"))
-            aggs.append(F.avg(value).alias(f"{m}_{i}"))
+            value = F.when(F.col("_offset").between(lo, hi), F.col(m))
+            aggs.append(window_mean(value, exact_sum=types[m] in _INTEGRAL).alias(f"{m}_{i}"))
     means = joined.groupBy("user_id").agg(*aggs)
     return anchors.select("user_id").join(means, "user_id", "left")
+
+
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def window_mean(value, exact_sum: bool):
+    """Mean of the non-null ``value``s of a group; null when there are none.
+
+    Integer sums are exact in any order.  For doubles the values of the group
+    (at most one per day of the window) are summed in ascending order, so the mean
+    does not depend on how rows reach the aggregate and is the same on every run
+    and every engine that sums in that order.
+    """
+    if exact_sum:
+        n = F.count(value)
+        return F.when(n > 0, F.sum(value).cast("double") / n)
+    values = F.array_sort(F.collect_list(value.cast("double")))
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return F.when(F.size(values) > 0, total / F.size(values))

@@ -95,12 +95,27 @@ DAILY_SQL = {
 }
 
 
+def _is_integral(metric: str) -> bool:
+    for rollup in ROLLUP_BY_NAME.values():
+        for field in rollup.schema.split(","):
+            name, kind = field.split()
+            if name == metric:
+                return kind == "int"
+    raise KeyError(metric)
+
+
 def lookback_means_sql(daily_sql: str, metrics, cohort_sql: str = CHURN_SAMPLE_SQL, head=("user_id",),
                        windows=WINDOWS) -> str:
     """Look-back means of one daily table for a cohort, stated in SQL."""
+    def mean(m, lo, hi):
+        cond = f"j.off BETWEEN {lo} AND {hi} AND j.{m} IS NOT NULL"
+        if _is_integral(m):
+            return f"CAST(sum(j.{m}) FILTER (WHERE {cond}) AS DOUBLE) / count(j.{m}) FILTER (WHERE {cond})"
+        return (f"list_reduce(list_sort(list(CAST(j.{m} AS DOUBLE)) FILTER (WHERE {cond})), lambda a, b: a + b)"
+                f" / count(j.{m}) FILTER (WHERE {cond})")
+
     means = ",\n       ".join(
-        f"avg(CASE WHEN j.off BETWEEN {lo} AND {hi} THEN CAST(j.{m} AS DOUBLE) END) AS {m}_{i}"
-        for m in metrics for i, (lo, hi) in enumerate(windows, start=1)
+        f"{mean(m, lo, hi)} AS {m}_{i}" for m in metrics for i, (lo, hi) in enumerate(windows, start=1)
     )
     cols = ", ".join(f"c.{h}" for h in head)
     return f"""

@@ -37,6 +37,15 @@ def period(start, end) -> Period:
     return Period(as_date(start), as_date(end))
 
 
+def period_until(today, start="2019-01-01", gap_days: int = 30) -> Period:
+    """The default churn window: from ``start`` up to ``gap_days`` before ``today``.
+
+    A player whose last login falls in it has then been silent for at least
+    ``gap_days`` days by ``today``.
+    """
+    return Period(as_date(start), as_date(today) - dt.timedelta(days=gap_days))
+
+
 # Churn month used for training and the following month used for scoring.
 TRAIN_PERIOD = Period(dt.date(2019, 9, 1), dt.date(2019, 10, 1))
 SCORE_PERIOD = Period(dt.date(2019, 10, 1), dt.date(2019, 11, 1))

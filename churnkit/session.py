@@ -26,6 +26,11 @@ def build_session(master: str | None = None, app: str = "churnkit", shuffle_part
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming de-duplication and join state grows with the ids seen; RocksDB keeps it
+        # off the executor heap and checkpoints only the changes of each micro-batch.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -93,57 +93,111 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
     Equal distances are ordered by the neighbour's key as text, then its vector.
     Returns ``id_col``, ``neighbour_point``, ``neighbour_key``, ``rank`` (1 nearest)
     and ``distance``; fewer than ``k`` rows when fewer other points exist.
+
+    Identical vectors are collapsed first into one weighted representative, so a
+    large group of equal points (say, idle players whose features are all zero)
+    costs one search and a top-``k`` of its members instead of comparisons among
+    all of them.  Representatives are searched with the band join; each point then
+    picks its ``k`` nearest among the ``k + 1`` smallest-key members of its own
+    representative and of the nearest other representatives.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    pts = points.select(id_col, key_col, vec_col).checkpoint(eager=True)
-    n = pts.count()
-    if n <= 1:
-        return spark.createDataFrame([], f"{id_col} bigint, neighbour_point bigint, neighbour_key string, "
-                                         "rank int, distance double")
-    dims = len(pts.select(vec_col).first()[0])
-    spread = pts.agg(*[F.var_pop(F.col(vec_col)[i]).alias(f"v{i}") for i in range(dims)]).first()
+    pts = points.select(
+        F.col(id_col).alias("_pid"), F.col(key_col).cast("string").alias("_key"), F.col(vec_col).alias("_vec")
+    ).checkpoint(eager=True)
+    empty = spark.createDataFrame([], f"{id_col} bigint, neighbour_point bigint, neighbour_key string, "
+                                     "rank int, distance double")
+    if pts.count() <= 1:
+        return empty
+    reps = index_rows(pts.groupBy("_vec").agg(F.count(F.lit(1)).alias("_g")), [F.col("_vec")], "_rep")
+    members = pts.join(reps.select("_vec", "_rep"), "_vec")
+    in_rep = Window.partitionBy("_rep").orderBy("_key", "_pid")
+    top_members = (
+        members.withColumn("_m", F.row_number().over(in_rep)).filter(F.col("_m") <= k + 1)
+        .select("_rep", "_pid", "_key", "_vec").checkpoint(eager=True)
+    )
+    near_reps = _nearest_representatives(reps, k)
+    own = top_members.select("_rep", F.col("_pid").alias("_y"), F.col("_key").alias("neighbour_key"),
+                             F.col("_vec").alias("_yv"), F.lit(0.0).alias("distance"))
+    others = near_reps.join(
+        top_members.select(F.col("_rep").alias("_yrep"), F.col("_pid").alias("_y"),
+                           F.col("_key").alias("neighbour_key"), F.col("_vec").alias("_yv")), "_yrep"
+    ).select("_rep", "_y", "neighbour_key", "_yv", "distance")
+    candidates = own.unionByName(others)
+    rank = F.row_number().over(Window.partitionBy("_pid").orderBy("distance", "neighbour_key", "_yv"))
+    return (
+        members.select("_pid", "_rep").join(candidates, "_rep")
+        .filter(F.col("_pid") != F.col("_y"))
+        .withColumn("rank", rank.cast("int"))
+        .filter(F.col("rank") <= k)
+        .select(F.col("_pid").alias(id_col), F.col("_y").alias("neighbour_point"), "neighbour_key", "rank",
+                "distance")
+    )
+
+
+def _nearest_representatives(reps: DataFrame, k: int) -> DataFrame:
+    """For each representative, the other representatives that can hold its points' ``k`` nearest.
+
+    ``reps`` has ``_rep`` (unique), ``_vec`` and the multiplicity ``_g``.  A point of
+    representative X has ``g_X - 1`` neighbours at distance 0 and needs
+    ``need = k - (g_X - 1)`` more.  Representatives are binned on their
+    highest-variance coordinate; X is resolved at radius ``r`` once the points of
+    the representatives within distance ``r`` reach ``need`` (all closer points lie
+    in the band, since a coordinate difference never exceeds the distance), or once
+    its band holds every representative.  For resolved X the representatives up to
+    the distance where ``need`` is reached are kept, ties included.  The radius
+    doubles for the rest.  Returns ``_rep``, ``_yrep`` and ``distance``.
+    """
+    spark = reps.sparkSession
+    n_reps = reps.count()
+    if n_reps <= 1:
+        return spark.createDataFrame([], "_rep bigint, _yrep bigint, distance double")
+    dims = len(reps.select("_vec").first()[0])
+    spread = reps.agg(*[F.var_pop(F.col("_vec")[i]).alias(f"v{i}") for i in range(dims)]).first()
     axis = max(range(dims), key=lambda i: spread[f"v{i}"] or 0.0)
-    lo_hi = pts.agg(F.min(F.col(vec_col)[axis]).alias("lo"), F.max(F.col(vec_col)[axis]).alias("hi")).first()
+    coord = F.col("_vec")[axis]
+    lo_hi = reps.agg(F.min(coord).alias("lo"), F.max(coord).alias("hi")).first()
     width = float(lo_hi["hi"] - lo_hi["lo"])
-    radius = width * (2.0 * k) / n if width > 0 else 1.0
-    coord = F.col(vec_col)[axis]
+    radius = width * (2.0 * k) / n_reps if width > 0 else 1.0
 
-    others = pts.select(
-        F.col(id_col).alias("_y"), F.col(key_col).cast("string").alias("neighbour_key"),
-        F.col(vec_col).alias("_yv"), coord.alias("_yc"),
-    )
-    pending = pts.select(F.col(id_col).alias("_x"), F.col(vec_col).alias("_xv"), coord.alias("_xc"))
+    others = reps.select(F.col("_rep").alias("_yrep"), F.col("_vec").alias("_yv"), coord.alias("_yc"),
+                         F.col("_g").alias("_yg"))
+    pending = reps.select("_rep", F.col("_vec").alias("_xv"), coord.alias("_xc"),
+                          (F.lit(k) - (F.col("_g") - 1)).alias("_need"))
     found = []
     while True:
         whole = radius >= width
         bin_x = F.floor(F.col("_xc") / F.lit(radius)).cast("bigint")
         bin_y = F.floor(F.col("_yc") / F.lit(radius)).cast("bigint")
-        near = pending.withColumn("_bin", F.explode(F.array(bin_x - 1, bin_x, bin_x + 1)))
-        cand = near.join(others.withColumn("_bin", bin_y), "_bin").filter(
-            (F.col("_x") != F.col("_y")) & (F.abs(F.col("_xc") - F.col("_yc")) <= F.lit(radius))
+        near = pending.filter(F.col("_need") > 0).withColumn("_bin", F.explode(F.array(bin_x - 1, bin_x, bin_x + 1)))
+        cand = (
+            near.join(others.withColumn("_bin", bin_y), "_bin")
+            .filter((F.col("_rep") != F.col("_yrep")) & (F.abs(F.col("_xc") - F.col("_yc")) <= F.lit(radius)))
+            .withColumn("distance", _distance("_xv", "_yv"))
         )
-        cand = cand.withColumn("distance", _distance("_xv", "_yv"))
-        per_x = Window.partitionBy("_x")
+        per_x = Window.partitionBy("_rep")
+        upto = per_x.orderBy("distance").rangeBetween(Window.unboundedPreceding, Window.currentRow)
         scored = (
             cand.withColumn("_band", F.count(F.lit(1)).over(per_x))
-            .withColumn("_within", F.count_if(F.col("distance") <= F.lit(radius)).over(per_x))
+            .withColumn("_within", F.sum(F.when(F.col("distance") <= F.lit(radius), F.col("_yg"))
+                                         .otherwise(F.lit(0))).over(per_x))
+            .withColumn("_cum", F.sum("_yg").over(upto))
         )
-        done = F.lit(whole) | (F.col("_within") >= k) | (F.col("_band") >= n - 1)
-        ranked = (
-            scored.filter(done)
-            .withColumn("rank", F.row_number().over(
-                per_x.orderBy("distance", "neighbour_key", "_yv")))
-            .filter(F.col("rank") <= k)
-            .select(F.col("_x").alias(id_col), F.col("_y").alias("neighbour_point"), "neighbour_key",
-                    F.col("rank").cast("int").alias("rank"), "distance")
+        done = F.lit(whole) | (F.col("_within") >= F.col("_need")) | (F.col("_band") >= n_reps - 1)
+        resolved = scored.filter(done)
+        reach = F.min(F.when(F.col("_cum") >= F.col("_need"), F.col("distance"))).over(per_x)
+        kept = (
+            resolved.withColumn("_reach", reach)
+            .filter(F.col("_reach").isNull() | (F.col("distance") <= F.col("_reach")))
+            .select("_rep", "_yrep", "distance")
             .checkpoint(eager=True)
         )
-        found.append(ranked)
+        found.append(kept)
         if whole:
             break
-        resolved = ranked.select(F.col(id_col).alias("_x")).distinct()
-        pending = pending.join(resolved, "_x", "left_anti").checkpoint(eager=True)
+        done_ids = resolved.select("_rep").distinct()
+        pending = pending.filter(F.col("_need") > 0).join(done_ids, "_rep", "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
         radius *= 2.0

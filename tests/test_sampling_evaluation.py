@@ -48,6 +48,22 @@ def test_exact_neighbours_match_brute_force(spark, seed):
         assert all(abs(m[2] - d) < 1e-9 for m, (_, d) in zip(mine, neighbours))
 
 
+def test_neighbours_with_many_identical_points(spark):
+    rng = random.Random(9)
+    vectors = [[0.0, 0.0]] * 30 + [[1.0, 0.0]] * 3 + [[rng.random() * 5, rng.random()] for _ in range(15)]
+    keys = [str(rng.randint(1, 20)) for _ in vectors]
+    got = sm.nearest_neighbours(points_frame(spark, vectors, keys), k=5).collect()
+    want = brute_force(vectors, keys, 5)
+    per_point = {}
+    for r in got:
+        per_point.setdefault(r["point_id"], []).append((r["rank"], r["neighbour_key"], r["distance"]))
+    assert set(per_point) == set(want)
+    for i, neighbours in want.items():
+        mine = sorted(per_point[i])
+        assert [m[1] for m in mine] == [keys[j] for j, _ in neighbours]
+        assert all(abs(m[2] - d) < 1e-9 for m, (_, d) in zip(mine, neighbours))
+
+
 def test_fewer_points_than_neighbours(spark):
     got = sm.nearest_neighbours(points_frame(spark, [[0.0], [1.0], [3.0]]), k=5).collect()
     assert len(got) == 6

@@ -42,7 +42,8 @@ AUDIT_SCHEMA = "table_name string, position int, rows bigint, users bigint"
 
 def default_store_root(spark: SparkSession, tables_dir: str) -> str:
     """A store folder under the shared checkpoint folder, one per raw-table folder."""
-    tag = hashlib.md5(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.md5(location.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/churnkit/{tag}"
 
 

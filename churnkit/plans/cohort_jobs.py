@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import cohort as co
 from churnkit.operators import profiles as pr
 from churnkit.params import AS_OF, LEVEL_BAND, TRAIN_PERIOD, Period
+from churnkit.session import ensure_checkpoint_dir
 from churnkit.sources.warehouse import Warehouse
 
 
@@ -233,6 +234,13 @@ def churn_sample(spark: SparkSession, tables_dir: str, period: Period = TRAIN_PE
     return co.churn_sample(wh.accounts(), wh.level_snapshots(), wh.payment_txns(), period, level_band)
 
 
+def materialized_sample(spark: SparkSession, tables_dir: str, period: Period = TRAIN_PERIOD,
+                        level_band=LEVEL_BAND) -> DataFrame:
+    """The labelled cohort written once to the checkpoint folder, for jobs that read it several times."""
+    ensure_checkpoint_dir(spark)
+    return churn_sample(spark, tables_dir, period, level_band).checkpoint(eager=True)
+
+
 def churn_sample_table(spark: SparkSession, tables_dir: str, period: Period = TRAIN_PERIOD,
                        level_band=LEVEL_BAND) -> DataFrame:
     """The labelled churn cohort as published."""
@@ -259,5 +267,5 @@ def account_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_table(spark: SparkSession, tables_dir: str, period: Period = TRAIN_PERIOD, as_of=AS_OF) -> DataFrame:
     """Static profile of every cohort player."""
     wh = Warehouse(spark, tables_dir)
-    sample = churn_sample(spark, tables_dir, period)
+    sample = materialized_sample(spark, tables_dir, period)
     return _text_ids(pr.profile_table(sample, wh.accounts(), wh.personal_records(), as_of))

@@ -13,7 +13,8 @@ from churnkit.operators import cohort as co
 from churnkit.operators.lookback import lookback_days, lookback_means
 from churnkit.operators.rollups import ROLLUP_BY_NAME, as_daily_table
 from churnkit.params import DATA_RANGE, TRAIN_PERIOD, WINDOWS, Period
-from churnkit.plans.cohort_jobs import CHURN_SAMPLE_SQL, COHORT_LABELS_SQL, churn_sample
+from churnkit.plans.cohort_jobs import CHURN_SAMPLE_SQL, COHORT_LABELS_SQL, materialized_sample
+from churnkit.session import ensure_checkpoint_dir
 from churnkit.sources.warehouse import Warehouse
 
 _DAYS = "{col} >= TIMESTAMP '2019-01-01' AND {col} < TIMESTAMP '2020-01-01'"
@@ -188,7 +189,7 @@ def lookback_source_means(spark: SparkSession, tables_dir: str, name: str, perio
     """Look-back means of one daily table for the labelled cohort of ``period``."""
     wh = Warehouse(spark, tables_dir)
     rollup = ROLLUP_BY_NAME[name]
-    sample = churn_sample(spark, tables_dir, period)
+    sample = materialized_sample(spark, tables_dir, period)
     daily = rollup.build(wh, lookback_days(period, windows, data_range))
     means = lookback_means(sample, daily, rollup.metrics, windows)
     return means.withColumn("user_id", F.col("user_id").cast("string"))
@@ -234,7 +235,8 @@ def cohort_payment_lookback(spark: SparkSession, tables_dir: str, period: Period
     """Payment look-back means for every labelled player, without level or spend filters."""
     wh = Warehouse(spark, tables_dir)
     rollup = ROLLUP_BY_NAME["payments"]
-    cohort = co.cohort_labels(wh.accounts(), period)
+    ensure_checkpoint_dir(spark)
+    cohort = co.cohort_labels(wh.accounts(), period).checkpoint(eager=True)
     daily = rollup.build(wh, lookback_days(period, windows, data_range))
     means = lookback_means(cohort, daily, rollup.metrics, windows)
     return cohort.join(means, "user_id", "left").withColumn("user_id", F.col("user_id").cast("string"))

@@ -21,7 +21,7 @@ from churnkit.operators import cohort as co
 from churnkit.operators.profiles import profile_table
 from churnkit.operators.rollups import ROLLUP_BY_NAME, ROLLUPS, as_daily_table
 from churnkit.params import AS_OF, DATA_RANGE, LEVEL_BAND, TRAIN_PERIOD, Period
-from churnkit.session import shared_dir
+from churnkit.session import ensure_checkpoint_dir, shared_dir
 from churnkit.sources.delimited import read_delimited, write_delimited
 from churnkit.sources.store import TableStore
 from churnkit.sources.warehouse import Warehouse
@@ -59,7 +59,8 @@ def build_table(name: str, tables: Warehouse, period: Period = TRAIN_PERIOD, lev
                                  period, level_band)
         if name == "sample":
             return sample.withColumn("user_id", F.col("user_id").cast("string"))
-        profiles = profile_table(sample, tables.accounts(), tables.personal_records(), as_of)
+        ensure_checkpoint_dir(sample.sparkSession)
+        profiles = profile_table(sample.checkpoint(eager=True), tables.accounts(), tables.personal_records(), as_of)
         return profiles.withColumn("user_id", F.col("user_id").cast("string"))
     rollup = ROLLUP_BY_NAME[name]
     return as_daily_table(rollup.build(tables, data_range), rollup)

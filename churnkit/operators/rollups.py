@@ -65,10 +65,10 @@ def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period
 
     No participant pairs are formed.  Each distinct (match, player, day) is flagged as
     reported or not with one join to the reported set; a per-match aggregate (partial
-    on the map side, so even a huge match costs one row per map task) counts the
-    match's distinct reported participants and keeps the smallest; joined back on the
-    match, a player counts it when it has two or more reported participants, or one
-    that is someone else.  Every row of a match counts towards its reported
+    on the map side, so even a huge match costs one row per map task) keeps the
+    smallest and largest reported participant; joined back on the match, a player
+    counts it when those differ (two or more reported participants) or when the one
+    reported participant is someone else.  Every row of a match counts towards its reported
     participants, whatever its day; only the counted (player, day) rows are
     restricted to ``days``.
     """
@@ -76,11 +76,12 @@ def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period
     reported = reported_players(complaints)
     reported_part = part.select("match_id", "user_id").join(reported, "user_id", "left_semi")
     per_match = reported_part.groupBy("match_id").agg(
-        F.countDistinct("user_id").alias("_n_rep"), F.min("user_id").alias("_min_rep"))
+        F.min("user_id").alias("_min_rep"), F.max("user_id").alias("_max_rep"))
+    # Two or more distinct reported participants exactly when the smallest and largest differ.
     counted = (
         part.filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
         .join(per_match, "match_id", "inner")
-        .filter((F.col("_n_rep") >= 2) | (F.col("_min_rep") != F.col("user_id")))
+        .filter((F.col("_min_rep") != F.col("_max_rep")) | (F.col("_min_rep") != F.col("user_id")))
     )
     return counted.groupBy("log_dt", "user_id").agg(F.count(F.lit(1)).cast("int").alias("sess_with_abusers_amt"))
 

@@ -251,7 +251,8 @@ def latest_personal_record(spark: SparkSession, tables_dir: str, period: Period
     """Each cohort player's latest personal record, ties kept."""
     wh = Warehouse(spark, tables_dir)
     sample = churn_sample(spark, tables_dir, period)
-    return _text_ids(pr.latest_personal_record(wh.personal_records(), sample))
+    latest = pr.latest_personal_record(wh.personal_records(), sample)
+    return _text_ids(latest).withColumn("created", F.col("created").cast("timestamp"))
 
 
 def birth_date_age(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

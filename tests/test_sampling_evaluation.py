@@ -138,3 +138,26 @@ def test_class_balance_counts(spark):
                                "split string, is_churned int")
     got = {(r["split"], r["is_churned"]): (r["rows"], r["synthetic_needed"]) for r in sm.class_balance(df).collect()}
     assert got == {("train", 0): (100, 11), ("train", 1): (4, 11), ("holdout", 0): (9, None)}
+
+
+def test_approx_neighbours_are_real_and_ranked(spark):
+    rng = random.Random(4)
+    vectors = [[rng.gauss(c, 0.1), rng.gauss(c, 0.1)] for c in (0.0, 5.0, 10.0) for _ in range(20)]
+    keys = [str(i) for i in range(len(vectors))]
+    got = sm.approx_nearest_neighbours(points_frame(spark, vectors, keys), k=5).collect()
+    per_point = {}
+    for r in got:
+        per_point.setdefault(r["point_id"], []).append(r)
+    assert per_point
+    exact = brute_force(vectors, keys, 5)
+    hits = total = 0
+    for i, rows in per_point.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        for r in rows:
+            j = r["neighbour_point"]
+            assert j != i
+            assert abs(r["distance"] - math.dist(vectors[i], vectors[j])) < 1e-9
+        hits += len({r["neighbour_point"] for r in rows} & {j for j, _ in exact[i]})
+        total += 5
+    assert hits / total > 0.5

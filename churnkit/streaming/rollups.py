@@ -90,7 +90,7 @@ def run_rollup_stream(spark: SparkSession, name: str, source_dir: str, state_dir
     """
     rollup = ROLLUP_BY_NAME[name]
     stream = read_stream(spark, source_dir, STREAM_SOURCES[name], max_files_per_trigger, file_glob)
-    sink = ChangelogSink(spark, f"{state_dir}/changes", rollup.schema)
+    sink = ChangelogSink(spark, f"{state_dir}/changes", rollup.schema, keys=DAILY_KEYS)
     query = (
         streaming_rollup(name, stream, days).writeStream.outputMode("update")
         .foreachBatch(sink.write)
@@ -177,7 +177,7 @@ def run_late_cutoff_logins(spark: SparkSession, source_dir: str, state_dir: str,
                            days: Period = DATA_RANGE, file_glob: str | None = None,
                            max_files_per_trigger: int = 1) -> DataFrame:
     stream = read_stream(spark, source_dir, "client_sessions", max_files_per_trigger, file_glob)
-    sink = ChangelogSink(spark, f"{state_dir}/changes", ROLLUP_BY_NAME["logins"].schema)
+    sink = ChangelogSink(spark, f"{state_dir}/changes", ROLLUP_BY_NAME["logins"].schema, keys=DAILY_KEYS)
     query = (
         late_cutoff_logins(stream, cutoff, days).writeStream.outputMode("update")
         .foreachBatch(sink.write)

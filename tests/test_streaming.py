@@ -90,3 +90,17 @@ def test_late_cutoff_drops_only_late_sessions(spark, scratch):
     days = {r["log_dt"]: r["session_amt"] for r in got.filter(F.col("user_id") == "7").collect()}
     assert D(2019, 6, 1) not in days
     assert days[D(2019, 6, 10)] == 1 and days[D(2019, 6, 20)] == 1 and days[D(2019, 6, 19)] == 1
+
+
+def test_changelog_compaction_keeps_the_view(spark, scratch):
+    from churnkit.streaming.sinks import ChangelogSink
+
+    schema = "k int, v double"
+    sink = ChangelogSink(spark, os.path.join(scratch, "log"), schema, keys=("k",), compact_every=3)
+    batches = [[(1, 1.0), (2, 2.0)], [(1, 1.5)], [(3, 3.0)], [(2, 2.5)], [(1, 9.0), (4, 4.0)]]
+    for batch_id, rows in enumerate(batches):
+        sink.write(spark.createDataFrame(rows, schema), batch_id)
+    assert os.path.isdir(os.path.join(scratch, "log", f"snapshot={2:012d}"))
+    assert sorted(tuple(r) for r in sink.latest().collect()) == [(1, 9.0), (2, 2.5), (3, 3.0), (4, 4.0)]
+    sink.write(spark.createDataFrame([(9, 0.0)], schema), 4)  # a replayed batch is stored once
+    assert sorted(tuple(r) for r in sink.latest().collect()) == [(1, 9.0), (2, 2.5), (3, 3.0), (4, 4.0)]

@@ -110,7 +110,10 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
                                      "rank int, distance double")
     if pts.count() <= 1:
         return empty
-    reps = index_rows(pts.groupBy("_vec").agg(F.count(F.lit(1)).alias("_g")), [F.col("_vec")], "_rep")
+    reps = (
+        pts.groupBy("_vec").agg(F.min("_pid").alias("_rep"), F.count(F.lit(1)).alias("_g"))
+        .checkpoint(eager=True)
+    )
     members = pts.join(reps.select("_vec", "_rep"), "_vec")
     in_rep = Window.partitionBy("_rep").orderBy("_key", "_pid")
     top_members = (
@@ -150,12 +153,13 @@ def _nearest_representatives(reps: DataFrame, k: int) -> DataFrame:
     doubles for the rest.  Returns ``_rep``, ``_yrep`` and ``distance``.
     """
     spark = reps.sparkSession
-    n_reps = reps.count()
+    dims = len(reps.select("_vec").first()[0])
+    stats = reps.agg(F.count(F.lit(1)).alias("n"),
+                     *[F.var_pop(F.col("_vec")[i]).alias(f"v{i}") for i in range(dims)]).first()
+    n_reps = stats["n"]
     if n_reps <= 1:
         return spark.createDataFrame([], "_rep bigint, _yrep bigint, distance double")
-    dims = len(reps.select("_vec").first()[0])
-    spread = reps.agg(*[F.var_pop(F.col("_vec")[i]).alias(f"v{i}") for i in range(dims)]).first()
-    axis = max(range(dims), key=lambda i: spread[f"v{i}"] or 0.0)
+    axis = max(range(dims), key=lambda i: stats[f"v{i}"] or 0.0)
     coord = F.col("_vec")[axis]
     lo_hi = reps.agg(F.min(coord).alias("lo"), F.max(coord).alias("hi")).first()
     width = float(lo_hi["hi"] - lo_hi["lo"])
@@ -164,13 +168,14 @@ def _nearest_representatives(reps: DataFrame, k: int) -> DataFrame:
     others = reps.select(F.col("_rep").alias("_yrep"), F.col("_vec").alias("_yv"), coord.alias("_yc"),
                          F.col("_g").alias("_yg"))
     pending = reps.select("_rep", F.col("_vec").alias("_xv"), coord.alias("_xc"),
-                          (F.lit(k) - (F.col("_g") - 1)).alias("_need"))
+                          (F.lit(k) - (F.col("_g") - 1)).alias("_need")).filter(F.col("_need") > 0).cache()
+    remaining = pending.count()
     found = []
-    while True:
+    while remaining > 0:
         whole = radius >= width
         bin_x = F.floor(F.col("_xc") / F.lit(radius)).cast("bigint")
         bin_y = F.floor(F.col("_yc") / F.lit(radius)).cast("bigint")
-        near = pending.filter(F.col("_need") > 0).withColumn("_bin", F.explode(F.array(bin_x - 1, bin_x, bin_x + 1)))
+        near = pending.withColumn("_bin", F.explode(F.array(bin_x - 1, bin_x, bin_x + 1)))
         cand = (
             near.join(others.withColumn("_bin", bin_y), "_bin")
             .filter((F.col("_rep") != F.col("_yrep")) & (F.abs(F.col("_xc") - F.col("_yc")) <= F.lit(radius)))
@@ -185,22 +190,23 @@ def _nearest_representatives(reps: DataFrame, k: int) -> DataFrame:
             .withColumn("_cum", F.sum("_yg").over(upto))
         )
         done = F.lit(whole) | (F.col("_within") >= F.col("_need")) | (F.col("_band") >= n_reps - 1)
-        resolved = scored.filter(done)
         reach = F.min(F.when(F.col("_cum") >= F.col("_need"), F.col("distance"))).over(per_x)
         kept = (
-            resolved.withColumn("_reach", reach)
+            scored.filter(done).withColumn("_reach", reach)
             .filter(F.col("_reach").isNull() | (F.col("distance") <= F.col("_reach")))
             .select("_rep", "_yrep", "distance")
-            .checkpoint(eager=True)
+            .cache()
         )
+        resolved = kept.select("_rep").distinct()
+        solved = resolved.count()
         found.append(kept)
-        if whole:
-            break
-        done_ids = resolved.select("_rep").distinct()
-        pending = pending.filter(F.col("_need") > 0).join(done_ids, "_rep", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
+        remaining -= solved
+        if whole or remaining <= 0:
             break
+        pending = pending.join(resolved, "_rep", "left_anti").cache()
         radius *= 2.0
+    if not found:
+        return spark.createDataFrame([], "_rep bigint, _yrep bigint, distance double")
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

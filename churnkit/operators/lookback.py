@@ -1,9 +1,11 @@
 """Point-in-time look-back features: means of daily metrics in day windows before each player's anchor.
 
 For one daily table the whole feature block is a single join to the cohort and a
-single aggregate: each metric/window pair is a conditional ``avg`` over the joined
+single aggregate: each metric/window pair is a conditional mean over the joined
 rows, so 13 metrics x 5 windows cost seven aggregates, not 65 joins.  Days after
-the anchor fall in no window, so no feature can see activity after it.
+the anchor fall in no window, so no feature can see activity after it.  Means
+do not depend on row order (see ``window_mean``), so a recomputed partition gives
+the same bits.
 """
 
 from __future__ import annotations

@@ -1,11 +1,12 @@
 """Hold-out split, class counts, nearest churned neighbours and SMOTE oversampling.
 
-Nothing here gathers the minority class in one place.  Neighbour search is an
-exact, distributed band join: points are binned on their highest-variance
-coordinate, each unresolved point meets only the points of its own and the two
-adjacent bins, and a point is resolved once it has ``k`` candidates within the
-current radius (which then provably contain its ``k`` nearest) or its band holds
-every point.  The radius doubles for the rest.  SMOTE then draws parents,
+Nothing here gathers the minority class in one place.  Neighbour search is exact
+and distributed: identical vectors are first collapsed into weighted
+representatives; representatives are binned on their highest-variance coordinate,
+each unresolved one meets only the representatives of its own and the two
+adjacent bins, and it is resolved once the points within the current radius
+reach ``k`` (they then provably include its ``k`` nearest) or its band holds every
+representative.  The radius doubles for the rest.  SMOTE then draws parents,
 neighbours and gaps from key hashes and builds the synthetic rows with equi-joins.
 """
 

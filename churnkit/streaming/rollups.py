@@ -10,8 +10,8 @@ row twice.
 
 The abusers rollup joins two streams: participations meet the reported players
 (in either arrival order) in a stream-stream join, the reported participations
-meet the match's other participants in a second join, and each newly counted
-(match, player, day) is stored once.
+meet the match's other participants in a second join, and the daily view counts
+the distinct matches of the stored (match, player, day) rows.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ ABUSER_ROWS_SCHEMA = "match_id bigint, user_id bigint, log_dt date"
 
 
 def counted_matches_stream(matches: DataFrame, complaints: DataFrame) -> DataFrame:
-    """(match, player, day) rows counted as shared with another, reported participant, each emitted once."""
+    """(match, player, day) rows counted as shared with another, reported participant."""
     part = matches.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).dropDuplicates(
         ["match_id", "user_id", "log_dt"])
     reported = (
@@ -116,12 +116,13 @@ def counted_matches_stream(matches: DataFrame, complaints: DataFrame) -> DataFra
         .select(F.col("reported_id").alias("rep_id")).dropDuplicates(["rep_id"])
     )
     rep_part = part.join(reported, part["user_id"] == reported["rep_id"], "inner").select(
-        F.col("match_id").alias("rep_match"), "rep_id").dropDuplicates(["rep_match", "rep_id"])
+        F.col("match_id").alias("rep_match"), "rep_id")
     other = part.select(F.col("match_id").alias("m"), F.col("user_id").alias("u"), F.col("log_dt").alias("d"))
     counted = other.join(rep_part, (other["m"] == rep_part["rep_match"]) & (other["u"] != rep_part["rep_id"]),
                          "inner")
-    return counted.select(F.col("m").alias("match_id"), F.col("u").alias("user_id"),
-                          F.col("d").alias("log_dt")).dropDuplicates(["match_id", "user_id", "log_dt"])
+    # A match with several reported participants yields a row per reported participant; the
+    # daily view counts distinct matches, so those repeats need no state of their own.
+    return counted.select(F.col("m").alias("match_id"), F.col("u").alias("user_id"), F.col("d").alias("log_dt"))
 
 
 def run_abusers_stream(spark: SparkSession, matches_dir: str, complaints_dir: str, state_dir: str,

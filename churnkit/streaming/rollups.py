@@ -10,12 +10,15 @@ row twice.
 
 The abusers rollup joins two streams: participations meet the reported players
 (in either arrival order) in a stream-stream join, the reported participations
-meet the match's other participants in a second join, and the daily view counts
-the distinct matches of the stored (match, player, day) rows.
+meet the match's other participants in a second join, and each newly counted
+(match, player, day) is stored once.
 """
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from churnkit.operators.rollups import (
     daily_shop,
 )
 from churnkit.params import DATA_RANGE, TECHNICAL_END_REASONS, Period
+from churnkit.sources.store import FileSystemClient
 from churnkit.sources.warehouse import RAW_SCHEMAS
 from churnkit.streaming.sinks import ChangelogSink
 
@@ -45,6 +49,29 @@ STREAM_SOURCES = {
 }
 
 
+BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, *source_dirs: str):
+    """Start a stream with state partitions sized to its input, at most the session's shuffle partitions.
+
+    A stream fixes its number of state partitions when it first starts (a restart
+    keeps the stored number), and every micro-batch visits each of them; sizing
+    them by the input keeps small streams from paying for hundreds of empty ones.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(key))
+    fs = FileSystemClient(spark)
+    size = sum(length for d in source_dirs for _, length, _ in fs.file_stats(d))
+    wanted = max(2, min(configured, math.ceil(size / BYTES_PER_STATE_PARTITION)))
+    spark.conf.set(key, str(wanted))
+    try:
+        yield wanted
+    finally:
+        spark.conf.set(key, str(configured))
+
+
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1,
                 file_glob: str | None = None) -> DataFrame:
     """A raw table's files as a stream, taken in arrival (file) order."""
@@ -91,13 +118,14 @@ def run_rollup_stream(spark: SparkSession, name: str, source_dir: str, state_dir
     rollup = ROLLUP_BY_NAME[name]
     stream = read_stream(spark, source_dir, STREAM_SOURCES[name], max_files_per_trigger, file_glob)
     sink = ChangelogSink(spark, f"{state_dir}/changes", rollup.schema, keys=DAILY_KEYS)
-    query = (
-        streaming_rollup(name, stream, days).writeStream.outputMode("update")
-        .foreachBatch(sink.write)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, source_dir):
+        query = (
+            streaming_rollup(name, stream, days).writeStream.outputMode("update")
+            .foreachBatch(sink.write)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -108,7 +136,7 @@ ABUSER_ROWS_SCHEMA = "match_id bigint, user_id bigint, log_dt date"
 
 
 def counted_matches_stream(matches: DataFrame, complaints: DataFrame) -> DataFrame:
-    """(match, player, day) rows counted as shared with another, reported participant."""
+    """(match, player, day) rows counted as shared with another, reported participant, each emitted once."""
     part = matches.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).dropDuplicates(
         ["match_id", "user_id", "log_dt"])
     reported = (
@@ -116,13 +144,12 @@ def counted_matches_stream(matches: DataFrame, complaints: DataFrame) -> DataFra
         .select(F.col("reported_id").alias("rep_id")).dropDuplicates(["rep_id"])
     )
     rep_part = part.join(reported, part["user_id"] == reported["rep_id"], "inner").select(
-        F.col("match_id").alias("rep_match"), "rep_id")
+        F.col("match_id").alias("rep_match"), "rep_id").dropDuplicates(["rep_match", "rep_id"])
     other = part.select(F.col("match_id").alias("m"), F.col("user_id").alias("u"), F.col("log_dt").alias("d"))
     counted = other.join(rep_part, (other["m"] == rep_part["rep_match"]) & (other["u"] != rep_part["rep_id"]),
                          "inner")
-    # A match with several reported participants yields a row per reported participant; the
-    # daily view counts distinct matches, so those repeats need no state of their own.
-    return counted.select(F.col("m").alias("match_id"), F.col("u").alias("user_id"), F.col("d").alias("log_dt"))
+    return counted.select(F.col("m").alias("match_id"), F.col("u").alias("user_id"),
+                          F.col("d").alias("log_dt")).dropDuplicates(["match_id", "user_id", "log_dt"])
 
 
 def run_abusers_stream(spark: SparkSession, matches_dir: str, complaints_dir: str, state_dir: str,
@@ -132,13 +159,14 @@ def run_abusers_stream(spark: SparkSession, matches_dir: str, complaints_dir: st
     matches = read_stream(spark, matches_dir, "match_players", max_files_per_trigger, matches_glob)
     complaints = read_stream(spark, complaints_dir, "complaints", max_files_per_trigger, complaints_glob)
     sink = ChangelogSink(spark, f"{state_dir}/changes", ABUSER_ROWS_SCHEMA)
-    query = (
-        counted_matches_stream(matches, complaints).writeStream.outputMode("append")
-        .foreachBatch(sink.write)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, matches_dir, complaints_dir):
+        query = (
+            counted_matches_stream(matches, complaints).writeStream.outputMode("append")
+            .foreachBatch(sink.write)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -179,13 +207,14 @@ def run_late_cutoff_logins(spark: SparkSession, source_dir: str, state_dir: str,
                            max_files_per_trigger: int = 1) -> DataFrame:
     stream = read_stream(spark, source_dir, "client_sessions", max_files_per_trigger, file_glob)
     sink = ChangelogSink(spark, f"{state_dir}/changes", ROLLUP_BY_NAME["logins"].schema, keys=DAILY_KEYS)
-    query = (
-        late_cutoff_logins(stream, cutoff, days).writeStream.outputMode("update")
-        .foreachBatch(sink.write)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, source_dir):
+        query = (
+            late_cutoff_logins(stream, cutoff, days).writeStream.outputMode("update")
+            .foreachBatch(sink.write)
+            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import near_duplicates, packing, passages, phrase_index, quality, token_files
+from churnkit.llm import (
+    near_duplicates, packing, page_text, passages, personal_data, phrase_index, quality, token_files, toxicity,
+)
 from churnkit.llm.storage import new_folder
 from churnkit.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary
 
@@ -18,6 +20,39 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: the text of its article."""
+    text = page_text.extract_main_text("html").alias("text")
+    return corpus_table(spark, tables_dir, "pages").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts of exact spans by kind, their digest, and all spans as kind:start:end."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(personal_data.train_span_classifier(docs))
+    rows = docs.select("doc_id", found("text").alias("found")).select("doc_id", "found.*")
+
+    def counted(kind: str):
+        return F.size(F.filter("exact", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: str):
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return rows.select("doc_id", *map(counted, ("email", "ip", "card", "phone")),
+                       F.sha2(written("exact"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: toxicity score; labels of a quarter of the documents, by a checksum of their id, are held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    held_out = (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2).alias("held_out")
+    labels = corpus_table(spark, tables_dir, "labels").where(~held_out)
+    sample = toxicity.labelled_sample(docs, labels)
+    scored = toxicity.toxicity(toxicity.fit_tagger(sample.text, sample.toxic.to_numpy()))
+    rows = docs.select("doc_id", held_out, scored("text").alias("found")).select("doc_id", "held_out", "found.*")
+    return rows.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic_words")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words inside 13-word passages of benchmark items, and whether they are a twentieth of it."""
     found = phrase_index.benchmark_overlap(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))

@@ -71,6 +71,17 @@ def signatures(sets: list[np.ndarray], near: Similarity) -> np.ndarray:
     return out
 
 
+def pack_set(own: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted hashes; two unequal shingles of a pair of texts hardly ever share them."""
+    return np.ascontiguousarray((own >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
+    out[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def _parts(frames: Iterator[pd.DataFrame], chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
     for frame in frames:
         size = frame.text.str.len().fillna(0).astype("int64").cumsum()
@@ -95,8 +106,8 @@ def _sketches(frames: Iterator[pd.DataFrame], near: Similarity) -> Iterator[pd.D
     for frame in _parts(frames):
         sets = shingle_sets(frame.text, near)
         own = [k for k, s in enumerate(sets) if len(s) and hashlib.md5(s.tobytes()).digest() == frame["class"][k]]
-        yield pd.DataFrame({"node": frame.node[own], "signature": [s.tobytes() for s in signatures([sets[k] for k in own], near)],
-                            "shingles": [sets[k].tobytes() for k in own]})
+        yield pd.DataFrame({"node": frame.node[own], "heads": frame["heads"][own], "signature": [s.tobytes() for s in signatures([sets[k] for k in own], near)],
+                            "shingles": [pack_set(sets[k]) for k in own]})
 
 
 def fewest_matches(near: Similarity) -> list[tuple[int, int]]:
@@ -129,7 +140,7 @@ def _rows(signatures: list[bytes]) -> np.ndarray:
 
 def similar(a: bytes, b: bytes, near: Similarity) -> bool:
     """The exact test on two packed sets."""
-    one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    one, other = unpack_set(a), unpack_set(b)
     both = len(np.intersect1d(one, other, assume_unique=True))
     return 100 * both >= near.percent * (len(one) + len(other) - both)
 
@@ -142,19 +153,22 @@ def _verified(frames: Iterator[pd.DataFrame], near: Similarity) -> Iterator[pd.D
             yield frame[["a", "b"]].iloc[[k for k in alive if similar(frame.shingles_a[k], frame.shingles_b[k], near)]]
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, near: Similarity) -> DataFrame:
-    """The pairs (a, b) that are similar."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sketches.toDF(side, f"signature_{side}", f"shingles_{side}"), side)
-    return stored(pairs.mapInPandas(lambda frames: _verified(frames, near), "a long, b long"), "links")
+def _head_links(sketches: DataFrame, near: Similarity) -> DataFrame:
+    """Links (a, b) between each node and the first nodes of its bands; only one side's sketch moves."""
+    own = sketches.select(F.explode("heads").alias("a"), *(F.col(c).alias(d) for c, d in (
+        ("node", "b"), ("signature", "signature_b"), ("shingles", "shingles_b"))))
+    heads = sketches.select(F.col("node").alias("a"), F.col("signature").alias("signature_a"), F.col("shingles").alias("shingles_a"))
+    return stored(own.join(heads, "a").mapInPandas(lambda frames: _verified(frames, near), "a long, b long"), "links")
 
 
-def _block_links(frames: Iterator[pd.DataFrame], near: Similarity) -> Iterator[pd.DataFrame]:
+def _block_links(frames: Iterator[pd.DataFrame], near: Similarity, verify: bool) -> Iterator[pd.DataFrame]:
+    """Links between two blocks, one for each two components; without ``verify``, the members of likely pairs."""
     for frame in frames:
         for row in frame.itertuples(index=False):
             left, right = _rows([x["signature"] for x in row.block_a]), _rows([x["signature"] for x in row.block_b])
             root_a, root_b = (np.array([x["root"] for x in block]) for block in (row.block_a, row.block_b))
             links: dict[tuple[int, int], tuple[int, int]] = {}
+            likely: set[int] = set()
             for at in range(0, len(left), 64):
                 a, b = np.nonzero(root_a[at : at + 64, None] != root_b)
                 a += at
@@ -162,34 +176,48 @@ def _block_links(frames: Iterator[pd.DataFrame], near: Similarity) -> Iterator[p
                 a, b = a[alive], b[alive]
                 same = (left[a] == right[b]).reshape(len(a), near.bands, near.rows).all(axis=2)
                 here = np.flatnonzero(same.argmax(axis=1) == row.number) if len(a) else []  # not again in each band that they share
+                if not verify:
+                    likely.update(row.block_a[k]["node"] for k in np.unique(a[here]))
+                    likely.update(row.block_b[k]["node"] for k in np.unique(b[here]))
+                    continue
                 for one, other in zip(a[here], b[here], strict=True):
                     key, x, y = (root_a[one], root_b[other]), row.block_a[one], row.block_b[other]
                     if key not in links and similar(x["shingles"], y["shingles"], near):
                         links[key] = x["node"], y["node"]
-            yield pd.DataFrame(list(links.values()), columns=["a", "b"])
+            yield pd.DataFrame(list(links.values()) if verify else [(row.band, node) for node in likely], columns=["a", "b"])
 
 
-def _links_apart(members: DataFrame, sketches: DataFrame, near: Similarity, block: int = 256) -> DataFrame:
-    """Links (a, b) between components that share a band (members: number and key of the band, node, root).
+def _compared(members: DataFrame, sketches: DataFrame, near: Similarity, verify: bool, block: int = 256) -> DataFrame:
+    """Compare members of a band that have different roots (members: number and key of the band, node, root).
 
-    Every pair of members is compared until their components are linked.  A component with
-    over ``block`` members in a band is cut into blocks of its own, which aren't compared with
-    one another; the members of all smaller ones are mixed in blocks.
+    A component with over ``block`` members in a band is cut into blocks of its own, which
+    aren't compared with one another; the members of all smaller ones are mixed in blocks.
     """
     own = members.groupBy("band", "root").agg(F.count("*").alias("n"))
     own = own.withColumn("part", F.when(F.col("n") > block, F.col("root")).otherwise(-1))
-    parts = own.groupBy("band", "part").agg(F.sum("n").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    bands = parts.groupBy("band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("band")
-    dealt = (members.join(bands, "band").join(own.select("band", "root", "part"), ["band", "root"])
-             .join(parts.select("band", "part", "n"), ["band", "part"])
+    parts = own.groupBy("band", "part").agg(F.sum("n").alias("n"))
+    dealt = (members.join(own.select("band", "root", "part"), ["band", "root"]).join(parts, ["band", "part"])
              .withColumn("at", F.expr(f"pmod(xxhash64(node), div(n, {block}) + 1)")))
-    blocks = (dealt.join(sketches, "node").groupBy("band", "part", "at")
-              .agg(F.first("number").alias("number"), F.collect_list(F.struct("node", "root", "signature", "shingles")).alias("block")))
+    columns = ["node", "signature", *(["shingles"] if verify else [])]
+    blocks = (dealt.join(sketches.select(columns), "node").groupBy("band", "part", "at")
+              .agg(F.first("number").alias("number"), F.collect_list(F.struct("root", *columns)).alias("block")))
     blocks = stored(blocks, "sketch-blocks")
     a = blocks.select("band", "number", F.col("part").alias("part_a"), F.col("at").alias("at_a"), F.col("block").alias("block_a"))
     b = blocks.select("band", F.col("part").alias("part_b"), F.col("at").alias("at_b"), F.col("block").alias("block_b"))
     pairs = a.join(b, "band").where("part_a < part_b OR part_a = -1 AND part_b = -1 AND at_a <= at_b")
-    return pairs.select("number", "block_a", "block_b").mapInPandas(lambda frames: _block_links(frames, near), "a long, b long")
+    return pairs.select("band", "number", "block_a", "block_b").mapInPandas(
+        lambda frames: _block_links(frames, near, verify), "a long, b long")
+
+
+def _links_apart(members: DataFrame, sketches: DataFrame, near: Similarity) -> DataFrame:
+    """Links (a, b) between components that share a band.
+
+    Signatures alone are compared first; full sets then move for the members of likely pairs.
+    """
+    bands = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    members = stored(members.join(bands, "band"), "open-bands")
+    likely = _compared(members, sketches, near, verify=False).toDF("band", "node").distinct()
+    return _compared(stored(members.join(likely, ["band", "node"]), "likely-members"), sketches, near, verify=True)
 
 
 def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
@@ -207,12 +235,12 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
     members = classes.select("node", F.posexplode("bands").alias("number", "band"))
     shared = members.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
     members = stored(members.join(shared.select("band", "head"), "band"), "band-members")
-    wanted = classes.join(members.select("node").distinct(), "node").select("node", "class", F.col("first_doc").alias("doc_id"))
-    sketches = stored(rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id))
-                      .select("node", "class", "text")
-                      .mapInPandas(lambda frames: _sketches(frames, near), "node long, signature binary, shingles binary")
-                      .dropDuplicates(["node"]), "sketches")
-    links = _links(members.where("head <> node").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sketches, near)
+    heads = members.groupBy("node").agg(F.collect_set(F.when(F.col("head") != F.col("node"), F.col("head"))).alias("heads"))
+    wanted = classes.join(heads, "node").select("node", "heads", "class", F.col("first_doc").alias("doc_id"))
+    sketches = stored(rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id)).select("node", "heads", "class", "text")
+                      .mapInPandas(lambda frames: _sketches(frames, near),
+                                   "node long, heads array<bigint>, signature binary, shingles binary"), "sketches")
+    links = _head_links(sketches, near)
     roots = connected_components(links)
     placed = members.join(roots, "node", "left").select("number", "band", "node", F.coalesce("root", "node").alias("root"))
     more = _links_apart(stored(placed, "band-components"), sketches, near)

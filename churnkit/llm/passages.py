@@ -78,7 +78,7 @@ def _full(frames: Iterator[pd.DataFrame], before: int, width: int) -> Iterator[p
             kept = _candidates(frame, hashes, starts, before, width)
             starts, owner = starts[kept], owner[kept]
             yield pd.DataFrame({"window": window_hashes(hashes, width)[starts].view(np.int64),
-                                "doc_id": frame.doc_id.to_numpy()[owner], "class": frame["class"].to_numpy()[owner],
+                                "doc_id": frame.doc_id.to_numpy()[owner], "short": frame.short.to_numpy()[owner],
                                 "start": starts - first[owner]})
 
 
@@ -126,13 +126,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
         else:
             searched = searched.drop("repeated").join(repeated, "short")
         searched, before = stored(searched, "candidate-texts"), length
-    windows = stored(searched.select("doc_id", "class", "text", *(["repeated"] if before else [])).mapInPandas(
-        lambda frames: _full(frames, before, width), "window long, doc_id long, class string, start int"), "full-windows")
+    windows = stored(searched.select("doc_id", "short", "text", *(["repeated"] if before else [])).mapInPandas(
+        lambda frames: _full(frames, before, width), "window long, doc_id long, short long, start int"), "full-windows")
     earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                 .where("low < high").select("window", "low"))
-    repeats = (windows.join(earliest, "window").where("doc_id > low").groupBy("class")
-               .agg(F.collect_list("start").alias("starts")))
-    info = stored(firsts.join(repeats, "class", "left").select("class", "first", "starts"), "repeated-passages")
+    repeats = (windows.join(earliest, "window").where("doc_id > low")
+               .groupBy(F.col("doc_id").alias("first"), "short").agg(F.collect_list("start").alias("starts")))
+    info = stored(firsts.join(repeats, ["first", "short"], "left").select("class", "first", "starts"), "repeated-passages")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def without(texts: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFrame:

@@ -82,7 +82,7 @@ def unpack_set(packed: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _parts(frames: Iterator[pd.DataFrame], chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def _parts(frames: Iterator[pd.DataFrame], chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     for frame in frames:
         size = frame.text.str.len().fillna(0).astype("int64").cumsum()
         yield from (part.reset_index(drop=True) for _, part in frame.groupby((size // chars).to_numpy(), sort=False))

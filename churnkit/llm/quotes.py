@@ -33,7 +33,7 @@ def quoted_lines(messages: DataFrame, keys: list[str]) -> DataFrame:
 def own_text(text):
     """The text without its quoted lines."""
     lines = F.filter(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), "\r\n?", "\n"), "\n"), lambda line: ~line.rlike(LEVEL))
-    return F.trim(F.array_join(lines, "\n"))
+    return F.btrim(F.array_join(lines, "\n"), F.lit(" \t\n"))
 
 
 def latest_writers(lines: DataFrame, span: int = 1000) -> DataFrame:

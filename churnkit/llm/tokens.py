@@ -38,7 +38,7 @@ class PieceEncoder:
     runs that are remembered.
     """
 
-    def __init__(self, content: str, held: int = 800_000):
+    def __init__(self, content: str, held: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 

@@ -18,7 +18,7 @@ _STIR = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def in_slices(texts: pd.Series, work: Callable[[pd.Series], pd.DataFrame], chars: int = 4_000_000) -> pd.DataFrame:
+def in_slices(texts: pd.Series, work: Callable[[pd.Series], pd.DataFrame], chars: int = 2_000_000) -> pd.DataFrame:
     """``work`` done on the texts in order, at about ``chars`` characters at a time (one text at least)."""
     if not len(texts):
         return work(texts)

@@ -2,16 +2,12 @@
 
 The raw matrix is built as one lazy plan, written as delimited text with its
 header and key (the exchange format of the feature builder), and read back; that
-file publishes the matrix, cuts the plan's lineage before the statistics and
-repairs read it several times, and is reused by later jobs while the raw files,
-the parameters and the code stay the same.
+file publishes the matrix and cuts the plan's lineage before the statistics and
+repairs read it several times.  Every job computes its matrix from the raw tables.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +30,7 @@ from churnkit.plans.matrix import (
     window_map,
 )
 from churnkit.sources.delimited import read_delimited, write_delimited
-from churnkit.sources.store import FileSystemClient
-from churnkit.sources.warehouse import RAW_SCHEMAS, Warehouse
+from churnkit.sources.warehouse import Warehouse
 
 CLAMP_FILL_FEATURES = (
     "days_between_reg_fl", "days_between_fl_df", "level", "donate_total", "has_return_date", "has_phone_number",
@@ -49,54 +44,20 @@ def matrix_file_schema(label: bool = True, windows=WINDOWS) -> str:
             "has_return_date int, has_phone_number int")
 
 
-def _library_digest() -> str:
-    """A digest of this package's source, so a code change never reuses an older materialisation."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.md5()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    digest.update(name.encode("utf-8") + f.read())
-    return digest.hexdigest()
-
-
-def input_fingerprint(spark: SparkSession, tables_dir: str, *params) -> str:
-    """Digest of the raw table files (path, size, modification time), the parameters and the code."""
-    wh = Warehouse(spark, tables_dir)
-    fs = FileSystemClient(spark)
-    files = [fs.file_stats(wh.path(name)) for name in sorted(RAW_SCHEMAS)]
-    text = json.dumps([files, [repr(p) for p in params], _library_digest()], default=str)
-    return hashlib.md5(text.encode("utf-8")).hexdigest()
-
-
-def _reusable(spark: SparkSession, folder: str, build, schema: str) -> DataFrame:
-    """Read the committed attempt under ``folder``, or build and write a new attempt there."""
-    fs = FileSystemClient(spark)
-    for child in sorted(fs.children(folder)):
-        if fs.exists(f"{folder}/{child}/_SUCCESS"):
-            return read_delimited(spark, f"{folder}/{child}", schema, null_tokens=(), multi_line=True)
+def _written(spark: SparkSession, folder: str, rows: DataFrame, schema: str) -> DataFrame:
+    """Write the rows as delimited text in a new folder under ``folder`` and read them back."""
     path = f"{folder}/attempt={uuid.uuid4().hex}"
-    write_delimited(build(), path, null_value="")
+    write_delimited(rows, path, null_value="")
     return read_delimited(spark, path, schema, null_tokens=(), multi_line=True)
 
 
 def materialized_matrix(spark: SparkSession, tables_dir: str, period: Period = TRAIN_PERIOD, label: bool = True,
                         store_root: str | None = None, windows=WINDOWS) -> DataFrame:
-    """The wide raw matrix of ``period``, written under the store and read back from the file.
-
-    The file is kept under a fingerprint of the raw files, the parameters and the
-    code, so later jobs over unchanged inputs read it instead of rebuilding it.
-    """
+    """The wide raw matrix of ``period``, written under the store and read back from the file."""
     store = open_store(spark, tables_dir, store_root)
-    kind = "train" if label else "score"
-    key = input_fingerprint(spark, tables_dir, "raw", period, label, windows)
-
-    def build():
-        wide = build_matrix(Warehouse(spark, tables_dir), period, windows, label=label)
-        return wide.withColumn("user_id", F.col("user_id").cast("string"))
-
-    return _reusable(spark, f"{store.root}/features/raw_{kind}/{key}", build, matrix_file_schema(label, windows))
+    wide = build_matrix(Warehouse(spark, tables_dir), period, windows, label=label)
+    return _written(spark, f"{store.root}/features/raw_{'train' if label else 'score'}",
+                    wide.withColumn("user_id", F.col("user_id").cast("string")), matrix_file_schema(label, windows))
 
 
 def raw_feature_matrix(spark: SparkSession, tables_dir: str, period: Period = TRAIN_PERIOD,
@@ -163,18 +124,13 @@ def clamp_and_zero_fill(spark: SparkSession, tables_dir: str, store_root: str |
 def clean_training_matrix(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                           write: bool = True) -> DataFrame:
     """The wide training matrix with every feature repaired (statistics over all its rows)."""
+    stats, wide = _stats_and_matrix(spark, tables_dir, store_root=store_root)
+    clean = cl.clean_matrix(wide, stats, matrix_feature_names())
     if not write:
-        stats, wide = _stats_and_matrix(spark, tables_dir, store_root=store_root)
-        return cl.clean_matrix(wide, stats, matrix_feature_names())
+        return clean
     store = open_store(spark, tables_dir, store_root)
-    key = input_fingerprint(spark, tables_dir, "clean", TRAIN_PERIOD, True, WINDOWS)
-
-    def build():
-        stats, wide = _stats_and_matrix(spark, tables_dir, store_root=store_root)
-        return cl.clean_matrix(wide, stats, matrix_feature_names())
-
     schema = "user_id string, is_churned int, " + ", ".join(f"{n} double" for n in matrix_feature_names())
-    return _reusable(spark, f"{store.root}/features/clean_train/{key}", build, schema)
+    return _written(spark, f"{store.root}/features/clean_train", clean, schema)
 
 
 def clean_feature_matrix(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

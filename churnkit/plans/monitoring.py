@@ -62,10 +62,10 @@ def feature_drift(spark: SparkSession, tables_dir: str, store_root: str | None =
 
 
 def model_feature_importance(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """The current model's importance of each model feature, with its position in the model's feature list."""
-    from churnkit.plans.model_jobs import current_model
+    """Train a model and give its importance of each model feature, with its position in the model's feature list."""
+    from churnkit.plans.model_jobs import train_and_validate
 
-    model = current_model(spark, tables_dir, store_root)
+    model, _ = train_and_validate(spark, tables_dir, store_root)
     importances = model.stages[-1].featureImportances.toArray().tolist()
     rows = [(i + 1, name, float(importances[i])) for i, name in enumerate(MODEL_FEATURES)]
     return spark.createDataFrame(rows, "position int, feature string, importance double")

@@ -32,19 +32,6 @@ class FileSystemClient:
     def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._Path(path))
 
-    def file_stats(self, path: str) -> list[tuple[str, int, int]]:
-        """(path, length, modification time) of every file under ``path``, sorted."""
-        p = self._Path(path)
-        fs = self._fs(path)
-        if not fs.exists(p):
-            return []
-        found = []
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            status = files.next()
-            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        return sorted(found)
-
     def children(self, path: str) -> list[str]:
         p = self._Path(path)
         fs = self._fs(path)

@@ -6,7 +6,8 @@ that remembers ids across micro-batches, and the daily ``groupBy`` becomes a
 stateful aggregation whose changed keys are emitted in update mode.  Nothing is
 bounded by a watermark, so a row however late updates its own day; the state
 store is checkpointed with the offsets, so a restart resumes without counting a
-row twice.
+row twice.  A stream keeps the number of state partitions that the session's
+``spark.sql.shuffle.partitions`` names at its first start.
 
 The abusers rollup joins two streams: participations meet the reported players
 (in either arrival order) in a stream-stream join, the reported participations
@@ -16,9 +17,6 @@ meet the match's other participants in a second join, and each newly counted
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +31,6 @@ from churnkit.operators.rollups import (
     daily_shop,
 )
 from churnkit.params import DATA_RANGE, TECHNICAL_END_REASONS, Period
-from churnkit.sources.store import FileSystemClient
 from churnkit.sources.warehouse import RAW_SCHEMAS
 from churnkit.streaming.sinks import ChangelogSink
 
@@ -49,29 +46,6 @@ STREAM_SOURCES = {
 }
 
 
-BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, *source_dirs: str):
-    """Start a stream with state partitions sized to its input, at most the session's shuffle partitions.
-
-    A stream fixes its number of state partitions when it first starts (a restart
-    keeps the stored number), and every micro-batch visits each of them; sizing
-    them by the input keeps small streams from paying for hundreds of empty ones.
-    """
-    key = "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(key))
-    fs = FileSystemClient(spark)
-    size = sum(length for d in source_dirs for _, length, _ in fs.file_stats(d))
-    wanted = max(2, min(configured, math.ceil(size / BYTES_PER_STATE_PARTITION)))
-    spark.conf.set(key, str(wanted))
-    try:
-        yield wanted
-    finally:
-        spark.conf.set(key, str(configured))
-
-
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1,
                 file_glob: str | None = None) -> DataFrame:
     """A raw table's files as a stream, taken in arrival (file) order."""
@@ -118,14 +92,13 @@ def run_rollup_stream(spark: SparkSession, name: str, source_dir: str, state_dir
     rollup = ROLLUP_BY_NAME[name]
     stream = read_stream(spark, source_dir, STREAM_SOURCES[name], max_files_per_trigger, file_glob)
     sink = ChangelogSink(spark, f"{state_dir}/changes", rollup.schema, keys=DAILY_KEYS)
-    with state_partitions(spark, source_dir):
-        query = (
-            streaming_rollup(name, stream, days).writeStream.outputMode("update")
-            .foreachBatch(sink.write)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
+    query = (
+        streaming_rollup(name, stream, days).writeStream.outputMode("update")
+        .foreachBatch(sink.write)
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -159,14 +132,13 @@ def run_abusers_stream(spark: SparkSession, matches_dir: str, complaints_dir: st
     matches = read_stream(spark, matches_dir, "match_players", max_files_per_trigger, matches_glob)
     complaints = read_stream(spark, complaints_dir, "complaints", max_files_per_trigger, complaints_glob)
     sink = ChangelogSink(spark, f"{state_dir}/changes", ABUSER_ROWS_SCHEMA)
-    with state_partitions(spark, matches_dir, complaints_dir):
-        query = (
-            counted_matches_stream(matches, complaints).writeStream.outputMode("append")
-            .foreachBatch(sink.write)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
+    query = (
+        counted_matches_stream(matches, complaints).writeStream.outputMode("append")
+        .foreachBatch(sink.write)
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -207,14 +179,13 @@ def run_late_cutoff_logins(spark: SparkSession, source_dir: str, state_dir: str,
                            max_files_per_trigger: int = 1) -> DataFrame:
     stream = read_stream(spark, source_dir, "client_sessions", max_files_per_trigger, file_glob)
     sink = ChangelogSink(spark, f"{state_dir}/changes", ROLLUP_BY_NAME["logins"].schema, keys=DAILY_KEYS)
-    with state_partitions(spark, source_dir):
-        query = (
-            late_cutoff_logins(stream, cutoff, days).writeStream.outputMode("update")
-            .foreachBatch(sink.write)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
+    query = (
+        late_cutoff_logins(stream, cutoff, days).writeStream.outputMode("update")
+        .foreachBatch(sink.write)
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -50,3 +50,14 @@ def test_raw_scans_read_only_needed_columns(spark, sf001):
             assert "device" not in line.split("ReadSchema:")[-1]
         if "FileScan parquet" in line and "complaints" in line:
             assert "comment" not in line.split("ReadSchema:")[-1]
+
+
+def test_stored_matrices_are_never_taken_over(spark, sf0001, scratch):
+    from churnkit.plans import feature_jobs
+
+    first = feature_jobs.scoring_feature_matrix(spark, sf0001, store_root=scratch)
+    wrong = f"{scratch}/features/raw_score/attempt=0"
+    spark.createDataFrame([("wrong",)], "user_id string").write.text(wrong)
+    again = feature_jobs.scoring_feature_matrix(spark, sf0001, store_root=scratch)
+    assert sorted(r["user_id"] for r in again.collect()) == sorted(r["user_id"] for r in first.collect())
+    assert set(again.inputFiles()).isdisjoint(first.inputFiles())

@@ -161,3 +161,10 @@ def test_approx_neighbours_are_real_and_ranked(spark):
         hits += len({r["neighbour_point"] for r in rows} & {j for j, _ in exact[i]})
         total += 5
     assert hits / total > 0.5
+
+
+def test_best_threshold_without_scores_is_zero(spark):
+    from churnkit.operators.evaluation import best_threshold
+
+    row = best_threshold(spark.createDataFrame([], "score double, label int")).first()
+    assert (row["threshold"], row["f1"]) == (0.0, 0.0)

@@ -3,14 +3,16 @@
 The index is split by documents: a segment holds the postings of its own texts, term by
 term, as places of words in the segment.  A phrase is looked up in every segment from its
 rarest term on: the places of each further term, less its offset in the phrase, must meet
-those that are left.  Segments need no shuffle, and one term's postings never meet in one task.
+those that are left.  All phrases of a test set are intersected together.  Segments need no shuffle, and one term's postings never meet in one task.
 
 Words are lower-cased (A to Z) runs of ASCII letters, digits and all characters beyond ASCII.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -84,15 +86,33 @@ def indexed_documents(spark: SparkSession, path: str) -> DataFrame:
             .select("segment", "document", "doc_id", (stop - F.expr("starts[document]")).cast("long").alias("n_words")))
 
 
+class Phrases:
+    """Named phrases that are looked up together: places of their terms in one vocabulary, by length."""
+
+    def __init__(self, asked: list[tuple[int, list[bytes]]]):
+        self.vocabulary = list(dict.fromkeys(term for _, terms in asked for term in terms))
+        code, groups = {term: k for k, term in enumerate(self.vocabulary)}, defaultdict(list)
+        for name, terms in asked:
+            if terms:
+                groups[len(terms)].append((name, [code[term] for term in terms]))
+        self.by_length = [(np.array([name for name, _ in own]), np.array([codes for _, codes in own]))
+                          for own in groups.values()]
+
+
 class Postings:
     """One segment, opened for lookups."""
 
     def __init__(self, row):
-        self.first = np.frombuffer(row.first, PLACE)
+        self.first = np.frombuffer(row.first, PLACE).astype(np.int64)
         self.places = np.frombuffer(row.places, PLACE).astype(np.int64)
         self.terms = {term: k for k, term in enumerate(row.terms.split())}
         self.starts, self.n_words = np.asarray(row.starts), row.n_words
 
+    @cached_property
+    def sorted_postings(self) -> np.ndarray:
+        """The lists of all terms in one: ascending by term, then by place."""
+        return np.repeat(np.arange(len(self.terms)), np.diff(self.first)) * self.n_words + self.places
+
     def of(self, term: bytes) -> np.ndarray:
         k = self.terms[term]
         return self.places[self.first[k] : self.first[k + 1]]
@@ -107,18 +127,40 @@ class Postings:
             return None
         return sorted(((k, self.of(term)) for k, term in enumerate(terms)), key=lambda x: len(x[1]))
 
-    def phrase(self, terms: list[bytes]) -> np.ndarray:
-        """Places where the terms follow one another inside one document."""
-        lists = self.rarest_first(terms)
-        if not lists:
-            return self.places[:0]
-        starts = lists[0][1] - lists[0][0]
-        for offset, places in lists[1:]:
-            at = np.minimum(np.searchsorted(places, starts + offset), len(places) - 1)
-            starts = starts[places[at] == starts + offset]
-            if not len(starts):
-                return starts
-        return starts[self.document(starts) == self.document(starts + len(terms) - 1)]
+    def phrases(self, asked: Phrases, candidates: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Names of phrases and the places where their terms follow one another inside one document.
+
+        All phrases are looked up together, about ``candidates`` postings of their rarest terms at a time.
+        """
+        own = np.array([self.terms.get(term, -1) for term in asked.vocabulary], dtype=np.int64)
+        for names, codes in asked.by_length:
+            terms = own[codes]
+            known = (terms >= 0).all(axis=1)
+            names, terms = names[known], terms[known]
+            counts = self.first[terms + 1] - self.first[terms]
+            order = np.argsort(counts, axis=1, kind="stable")
+            part = np.cumsum(counts.min(axis=1)) // candidates if len(terms) else counts[:, 0]
+            for k in np.unique(part):
+                here = part == k
+                row, starts = self._intersected(terms[here], order[here])
+                yield names[here][row], starts
+
+    def _intersected(self, terms: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``terms`` with the starts of their matches; ``order`` has their offsets, rarest term first."""
+        rarest, width = terms[np.arange(len(terms)), order[:, 0]], terms.shape[1]
+        n = self.first[rarest + 1] - self.first[rarest]
+        row = np.repeat(np.arange(len(terms)), n)
+        posting = np.arange(len(row)) + np.repeat(self.first[rarest] - np.cumsum(n) + n, n)
+        starts = self.places[posting] - order[row, 0]
+        inside = (starts >= 0) & (starts + width <= self.n_words)
+        row, starts = row[inside], starts[inside]
+        for k in range(1, width):
+            place = starts + order[row, k]
+            wanted = terms[row, order[row, k]] * self.n_words + place
+            met = self.sorted_postings[np.minimum(np.searchsorted(self.sorted_postings, wanted), self.n_words - 1)] == wanted
+            row, starts = row[met], starts[met]
+        whole = self.document(starts) == self.document(starts + width - 1)
+        return row[whole], starts[whole]
 
     def near(self, terms: list[bytes], span: int) -> np.ndarray:
         """Places of the rarest term with every other term at most ``span`` words away in the same document."""
@@ -139,16 +181,17 @@ class Postings:
 MATCH = "segment long, document int, phrase long, place int"
 
 
-def _matches(frames: Iterator[pd.DataFrame], phrases: list[tuple[int, list[bytes]]], span: int | None) -> Iterator[pd.DataFrame]:
+def _matches(frames: Iterator[pd.DataFrame], asked: list[tuple[int, list[bytes]]], span: int | None) -> Iterator[pd.DataFrame]:
+    phrases = Phrases(asked) if span is None else None
     for frame in frames:
         for row in frame.itertuples(index=False):
             postings = Postings(row)
-            for phrase, terms in phrases:
-                found = postings.phrase(terms) if span is None else postings.near(terms, span)
-                if len(found):
-                    own = postings.document(found)
-                    yield pd.DataFrame({"segment": row.segment, "document": own, "phrase": phrase,
-                                        "place": found - postings.starts[own]})
+            found = postings.phrases(phrases) if phrases else ((name, postings.near(terms, span)) for name, terms in asked)
+            for names, places in found:
+                if len(places):
+                    own = postings.document(places)
+                    yield pd.DataFrame({"segment": row.segment, "document": own, "phrase": names,
+                                        "place": places - postings.starts[own]})
 
 
 def search(spark: SparkSession, path: str, phrases: DataFrame, span: int | None = None, block: int = 100_000) -> DataFrame:

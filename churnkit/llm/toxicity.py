@@ -140,15 +140,20 @@ def _toxic_words(toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(clear)])[np.concatenate([[0], np.cumsum(counts)])])
 
 
-def marking_words(texts: list[list[bytes]], labels: np.ndarray, settings: TaggerSettings) -> set[bytes]:
+def marking_words(texts: pd.Series, labels: np.ndarray, settings: TaggerSettings) -> set[bytes]:
     """Words, and beginnings of words (with an asterisk), that mark toxic documents."""
-    found = [Counter(), Counter()]
-    for own, label in zip(texts, labels, strict=True):
-        words = set(own) - {b""}
-        found[int(label)].update(words | {w[:k] + b"*" for w in words for k in settings.stems if len(w) > k})
-    n = np.maximum(np.bincount(labels.astype(np.int64), minlength=2), 1)
-    marks = {w: k for w, k in found[1].items()
-             if k >= max(2, settings.min_share * n[1]) and k / n[1] >= settings.min_ratio * (found[0][w] + 0.5) / n[0]}
+
+    def entries(text: str | None) -> set[bytes]:
+        words = set(tagged_words(text)) - {b""}
+        return words | {w[:k] + b"*" for w in words for k in settings.stems if len(w) > k}
+
+    toxic, others, n = Counter(), Counter(), np.maximum(np.bincount(labels.astype(np.int64), minlength=2), 1)
+    for text in texts[labels == 1]:
+        toxic.update(entries(text))
+    often = {w: k for w, k in toxic.items() if k >= max(2, settings.min_share * n[1])}
+    for text in texts[labels == 0]:
+        others.update(entries(text) & often.keys())
+    marks = {w: k for w, k in often.items() if k / n[1] >= settings.min_ratio * (others[w] + 0.5) / n[0]}
     longer = {w[:-2] + b"*": k for w, k in marks.items() if w.endswith(b"*")}
     return {w for w, k in marks.items() if longer.get(w, 0) < k}  # not "idio*" beside "idiot*"
 
@@ -169,9 +174,14 @@ def _fit_field(split: list[list[bytes]], labels: np.ndarray, marks: set[bytes],
     inner, true_pairs = np.flatnonzero(~first), np.zeros((2, 2))
     np.add.at(true_pairs, (tag[inner - 1], tag[inner]), 1)
     seen = [np.zeros_like(weights), np.zeros_like(transitions)]
+    starts, likely = np.flatnonzero(first), np.zeros(len(codes))
+    blocks = np.unique(starts[np.searchsorted(starts, np.arange(0, len(codes), 100_000), side="right") - 1])
     for _ in range(settings.steps if len(codes) else 0):
-        likely, pairs = marginals(sum(weights[k][around[k]] for k in range(3)), transitions, first)
-        slope = [np.stack([np.bincount(around[k], tag - likely, size) for k in range(3)]), true_pairs - pairs.sum(axis=2)]
+        scores, pairs = sum(weights[k][around[k]] for k in range(3)), np.zeros((2, 2))
+        for start, stop in zip(blocks, [*blocks[1:], len(codes)], strict=True):  # whole texts, for bounded memory
+            likely[start:stop], own = marginals(scores[start:stop], transitions, first[start:stop])
+            pairs += own.sum(axis=2)
+        slope = [np.stack([np.bincount(around[k], tag - likely, size) for k in range(3)]), true_pairs - pairs]
         for value, grade, past in zip((weights, transitions), slope, seen, strict=True):
             grade = grade / len(labels) - settings.penalty * value
             past += grade**2
@@ -181,17 +191,21 @@ def _fit_field(split: list[list[bytes]], labels: np.ndarray, marks: set[bytes],
 
 def fit_tagger(texts: pd.Series, labels: np.ndarray, settings: TaggerSettings = TaggerSettings()) -> Tagger:
     """Train on labelled texts; without any toxic one, all scores are equally low."""
-    split = [tagged_words(text) for text in texts]
-    marks = marking_words(split, labels, settings)
-    common = Counter(w for own in split for w in own).most_common(300)
+    texts = texts.reset_index(drop=True)
+    marks = marking_words(texts, labels, settings)
+    common = Counter(w for text in texts for w in tagged_words(text)).most_common(300)
     words = {w: k + 1 for k, w in enumerate(sorted(marks | {w for w, _ in common} - {b""}))}
     part = np.argsort(-labels, kind="stable")  # all toxic ones at most up to a half
     part = np.concatenate([part[: settings.field_documents // 2], part[::-1][: settings.field_documents // 2]])
     part = np.unique(part)
-    weights, transitions = _fit_field([split[k] for k in part], labels[part], marks, words, settings)
+    weights, transitions = _fit_field([tagged_words(text) for text in texts[part]], labels[part], marks, words, settings)
     unscaled = Tagger(words, weights, transitions, (0.0, 0.0))
-    toxic, counts = _tagged(split, unscaled)
-    return Tagger(words, weights, transitions, _fit_scale(_toxic_words(toxic, counts), labels))
+    expected = in_slices(texts, lambda own: _expected(own, unscaled), chars=500_000).expected
+    return Tagger(words, weights, transitions, _fit_scale(expected.to_numpy(), labels))
+
+
+def _expected(texts: pd.Series, tagger: Tagger) -> pd.DataFrame:
+    return pd.DataFrame({"expected": _toxic_words(*_tagged([tagged_words(text) for text in texts], tagger))})
 
 
 def _tagged(split: list[list[bytes]], tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:

@@ -107,6 +107,7 @@ def payments_to_anchor(cohort: DataFrame, payments: DataFrame, period: Period =
     txns = (
         payments.filter(F.col("project_id").isin(*projects) & (F.col("log_dt") < F.lit(period.end)))
         .select(F.col("global_user_id").alias("user_id"), "txn_id", "log_dt", "pay_amt")
+        .join(cohort.select("user_id"), "user_id", "left_semi")  # before the shuffle by transaction
         .dropDuplicates(["txn_id"])
     )
     joined = txns.join(cohort.select("user_id", "login_last_dt"), "user_id", "inner")

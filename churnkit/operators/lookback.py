@@ -46,6 +46,11 @@ def lookback_means(cohort: DataFrame, daily: DataFrame, metrics, windows=WINDOWS
     ``log_dt`` and the metric columns.  Every day with a row weighs one; a window
     without values is null; players without activity keep a row of nulls.
     """
+    return cohort.select("user_id").join(active_player_means(cohort, daily, metrics, windows), "user_id", "left")
+
+
+def active_player_means(cohort: DataFrame, daily: DataFrame, metrics, windows=WINDOWS) -> DataFrame:
+    """As ``lookback_means``, without the players that have no daily row in any window."""
     anchors = cohort.select("user_id", "login_last_dt")
     lo_all = min(lo for lo, _ in windows)
     hi_all = max(hi for _, hi in windows)
@@ -62,8 +67,7 @@ def lookback_means(cohort: DataFrame, daily: DataFrame, metrics, windows=WINDOWS
         for i, (lo, hi) in enumerate(windows, start=1):
             value = F.when(F.col("_offset").between(lo, hi), F.col(m))
             aggs.append(window_mean(value, exact_sum=types[m] in _INTEGRAL).alias(f"{m}_{i}"))
-    means = joined.groupBy("user_id").agg(*aggs)
-    return anchors.select("user_id").join(means, "user_id", "left")
+    return joined.groupBy("user_id").agg(*aggs)
 
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")

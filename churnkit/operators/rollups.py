@@ -22,6 +22,13 @@ def _in_range(ts_col: str, days: Period):
     return (F.col(ts_col) >= midnight(days.start)) & (F.col(ts_col) < midnight(days.end))
 
 
+def of_players(rows: DataFrame, players: DataFrame | None, key: str = "user_id") -> DataFrame:
+    """The rows of the given players (all without ``players``), dropped before anything is shuffled by event id."""
+    if players is None:
+        return rows
+    return rows.join(players.select(F.col("user_id").alias(key)), key, "left_semi")
+
+
 def daily_payments(payments: DataFrame, days: Period = DATA_RANGE,
                    projects: tuple[int, ...] = PAYMENT_PROJECTS) -> DataFrame:
     """Amount paid (exact decimal sum, refunds included) and distinct transactions per booking day."""
@@ -60,27 +67,27 @@ def reported_players(complaints: DataFrame) -> DataFrame:
     )
 
 
-def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period = DATA_RANGE) -> DataFrame:
+def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period = DATA_RANGE,
+                  players: DataFrame | None = None) -> DataFrame:
     """Matches per player and day shared with another participant whom others reported.
 
-    No participant pairs are formed.  Each distinct (match, player, day) is flagged as
-    reported or not with one join to the reported set; a per-match aggregate (partial
-    on the map side, so even a huge match costs one row per map task) keeps the
-    smallest and largest reported participant; joined back on the match, a player
-    counts it when those differ (two or more reported participants) or when the one
-    reported participant is someone else.  Every row of a match counts towards its reported
-    participants, whatever its day; only the counted (player, day) rows are
-    restricted to ``days``.
+    No participant pairs are formed.  A per-match aggregate (partial on the map side, so
+    even a huge match costs one row per map task) keeps the smallest and largest reported
+    participant; joined back on the match, a player counts it when those differ (two or
+    more reported participants) or when the one reported participant is someone else.
+    Only (player, day) rows in ``days``, and of ``players`` if given, are counted.  Every
+    row of their matches tells who took part, whatever its day; other matches are left out.
     """
-    part = match_players.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).distinct()
-    reported = reported_players(complaints)
-    reported_part = part.select("match_id", "user_id").join(reported, "user_id", "left_semi")
+    part = (of_players(match_players.filter(_in_range("start_ts", days)), players)
+            .select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).distinct())
+    reported_part = (match_players.select("match_id", "user_id")
+                     .join(reported_players(complaints), "user_id", "left_semi")
+                     .join(part.select("match_id"), "match_id", "left_semi"))
     per_match = reported_part.groupBy("match_id").agg(
         F.min("user_id").alias("_min_rep"), F.max("user_id").alias("_max_rep"))
     # Two or more distinct reported participants exactly when the smallest and largest differ.
     counted = (
-        part.filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
-        .join(per_match, "match_id", "inner")
+        part.join(per_match, "match_id", "inner")
         .filter((F.col("_min_rep") != F.col("_max_rep")) | (F.col("_min_rep") != F.col("user_id")))
     )
     return counted.groupBy("log_dt", "user_id").agg(F.count(F.lit(1)).cast("int").alias("sess_with_abusers_amt"))
@@ -168,22 +175,22 @@ class Rollup:
     metrics: tuple[str, ...]
     schema: str
 
-    def build(self, tables, days: Period = DATA_RANGE) -> DataFrame:
-        """Compute this rollup from a ``Warehouse``-like object."""
+    def build(self, tables, days: Period = DATA_RANGE, players: DataFrame | None = None) -> DataFrame:
+        """Compute this rollup from a ``Warehouse``-like object, for all players or those of ``players``."""
         if self.name == "payments":
-            return daily_payments(tables.payment_txns(), days)
+            return daily_payments(of_players(tables.payment_txns(), players, "global_user_id"), days)
         if self.name == "reports":
-            return daily_reports(tables.complaints(), days)
+            return daily_reports(of_players(tables.complaints(), players, "reporter_id"), days)
         if self.name == "abusers":
-            return daily_abusers(tables.match_players(), tables.complaints(), days)
+            return daily_abusers(tables.match_players(), tables.complaints(), days, players)
         if self.name == "logins":
-            return daily_logins(tables.client_sessions(), days)
+            return daily_logins(of_players(tables.client_sessions(), players), days)
         if self.name == "pings":
-            return daily_pings(tables.ping_samples(), days)
+            return daily_pings(of_players(tables.ping_samples(), players), days)
         if self.name == "sessions":
-            return daily_sessions(tables.match_players(), days)
+            return daily_sessions(of_players(tables.match_players(), players), days)
         if self.name == "shop":
-            return daily_shop(tables.shop_purchases(), days)
+            return daily_shop(of_players(tables.shop_purchases(), players), days)
         raise KeyError(self.name)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import cohort as co
-from churnkit.operators.lookback import lookback_days, lookback_means
+from churnkit.operators.lookback import active_player_means, lookback_days, lookback_means
 from churnkit.operators.rollups import ROLLUP_BY_NAME, as_daily_table
 from churnkit.params import DATA_RANGE, TRAIN_PERIOD, WINDOWS, Period
 from churnkit.plans.cohort_jobs import CHURN_SAMPLE_SQL, COHORT_LABELS_SQL, materialized_sample
@@ -190,7 +190,7 @@ def lookback_source_means(spark: SparkSession, tables_dir: str, name: str, perio
     wh = Warehouse(spark, tables_dir)
     rollup = ROLLUP_BY_NAME[name]
     sample = materialized_sample(spark, tables_dir, period)
-    daily = rollup.build(wh, lookback_days(period, windows, data_range))
+    daily = rollup.build(wh, lookback_days(period, windows, data_range), players=sample)
     means = lookback_means(sample, daily, rollup.metrics, windows)
     return means.withColumn("user_id", F.col("user_id").cast("string"))
 
@@ -237,6 +237,6 @@ def cohort_payment_lookback(spark: SparkSession, tables_dir: str, period: Period
     rollup = ROLLUP_BY_NAME["payments"]
     ensure_checkpoint_dir(spark)
     cohort = co.cohort_labels(wh.accounts(), period).checkpoint(eager=True)
-    daily = rollup.build(wh, lookback_days(period, windows, data_range))
-    means = lookback_means(cohort, daily, rollup.metrics, windows)
+    daily = rollup.build(wh, lookback_days(period, windows, data_range), players=cohort)
+    means = active_player_means(cohort, daily, rollup.metrics, windows)
     return cohort.join(means, "user_id", "left").withColumn("user_id", F.col("user_id").cast("string"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.operators.cohort import churn_sample
-from churnkit.operators.lookback import lookback_days, lookback_means, window_names
+from churnkit.operators.lookback import active_player_means, lookback_days, window_names
 from churnkit.operators.profiles import PROFILE_COLUMNS, profile_table
 from churnkit.operators.rollups import ROLLUPS
 from churnkit.params import DATA_RANGE, LEVEL_BAND, SEED, TRAIN_PERIOD, WINDOWS, Period
@@ -55,8 +55,8 @@ def build_matrix(tables, period: Period = TRAIN_PERIOD, windows=WINDOWS, data_ra
     matrix = sample.select(*base_cols)
     anchors = sample.select("user_id", "login_last_dt")
     for rollup in ROLLUPS:
-        daily = rollup.build(tables, days)
-        means = lookback_means(anchors, daily, rollup.metrics, windows)
+        daily = rollup.build(tables, days, players=anchors)
+        means = active_player_means(anchors, daily, rollup.metrics, windows)
         matrix = matrix.join(means, "user_id", "left")
     profiles = profile_table(sample, tables.accounts(), tables.personal_records())
     matrix = matrix.join(profiles, "user_id", "inner")

@@ -4,7 +4,7 @@ import pytest
 
 from churnkit.operators import rollups as ro
 from churnkit.operators.lookback import lookback_days, lookback_means
-from churnkit.params import TRAIN_PERIOD, WINDOWS
+from churnkit.params import TRAIN_PERIOD, WINDOWS, Period
 from churnkit.plans import daily_jobs as dj
 from churnkit.sources.warehouse import RAW_SCHEMAS
 
@@ -74,6 +74,23 @@ def test_abusers_counts_other_reported_participants(spark):
     assert got == {(D(2019, 6, 1), 1): 1, (D(2019, 6, 3), 4): 1, (D(2019, 6, 3), 2): 1, (D(2019, 6, 3), 5): 1}
 
 
+def test_abusers_of_some_days_and_players(spark):
+    def row(match, player, ts):
+        return (match, player, 1, ts, 60, 1, 1, True, False, "m", "g", ts)
+
+    late, early = T(2019, 6, 2, 0), T(2019, 6, 1, 23)
+    matches = spark.createDataFrame([
+        row(1, 1, late), row(1, 3, late), row(1, 2, early),  # the reported player's row lies on the day before
+        row(2, 1, early), row(2, 2, early),
+    ], RAW_SCHEMAS["match_players"])
+    complaints = spark.createDataFrame([(1, 9, 2, None, "cheat", late, None)], RAW_SCHEMAS["complaints"])
+    day = Period(D(2019, 6, 2), D(2019, 6, 3))
+    found = ro.daily_abusers(matches, complaints, day).collect()
+    assert sorted((r["user_id"], r["sess_with_abusers_amt"]) for r in found) == [(1, 1), (3, 1)]
+    players = spark.createDataFrame([(3,)], "user_id bigint")
+    assert [r["user_id"] for r in ro.daily_abusers(matches, complaints, day, players).collect()] == [3]
+
+
 def test_sessions_rates_and_kd(spark):
     rows = [
         (1, 7, 1, T(2019, 6, 1, 10), 100, 3, 0, None, False, "m", "g", T(2019, 6, 1, 11)),

@@ -16,6 +16,7 @@ JOBS = {
     "cohort": cohort_jobs.churn_sample_table,
     "profiles": cohort_jobs.profile_table,
     "load": loading.load_churn_tables,
+    "load-current": loading.load_current_period,
     "audit": loading.load_audit,
     "export": loading.export_churn_csv,
     "refresh": loading.refresh_daily_range,
@@ -29,7 +30,7 @@ JOBS = {
        for name in ("payments", "reports", "abusers", "logins", "pings", "sessions", "shop")},
 }
 
-STORE_AWARE = {"load", "audit", "export", "refresh", "features", "clean", "train", "score", "train-and-score"}
+STORE_AWARE = {"load", "load-current", "audit", "export", "refresh", "features", "clean", "train", "score", "train-and-score"}
 
 
 def main(argv=None) -> None:

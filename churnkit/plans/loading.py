@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
 import uuid
 
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from churnkit.operators import cohort as co
 from churnkit.operators.profiles import profile_table
 from churnkit.operators.rollups import ROLLUP_BY_NAME, ROLLUPS, as_daily_table
-from churnkit.params import AS_OF, DATA_RANGE, LEVEL_BAND, TRAIN_PERIOD, Period
+from churnkit.params import AS_OF, DATA_RANGE, LEVEL_BAND, TRAIN_PERIOD, Period, period_until
 from churnkit.session import ensure_checkpoint_dir, shared_dir
 from churnkit.sources.delimited import read_delimited, write_delimited
 from churnkit.sources.store import TableStore
 from churnkit.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 TABLE_ORDER = ("sample", "profiles", "payments", "reports", "abusers", "logins", "pings", "sessions", "shop")
 
 TABLE_SCHEMAS = {
@@ -52,8 +55,15 @@ def open_store(spark: SparkSession, tables_dir: str, store_root: str | None = No
 
 
 def build_table(name: str, tables: Warehouse, period: Period = TRAIN_PERIOD, level_band=LEVEL_BAND,
-                data_range: Period = DATA_RANGE, as_of: dt.date = AS_OF) -> DataFrame:
-    """The published rows of one churn table, computed from the raw tables."""
+                data_range: Period = DATA_RANGE, as_of: dt.date = AS_OF, players: DataFrame | None = None) -> DataFrame:
+    """The published rows of one churn table, computed from the raw tables.
+
+    ``players`` are those to profile; by default, the players of the period's sample.
+    """
+    if name == "profiles" and players is not None:
+        players = players.withColumn("user_id", F.col("user_id").cast("bigint"))
+        profiles = profile_table(players, tables.accounts(), tables.personal_records(), as_of)
+        return profiles.withColumn("user_id", F.col("user_id").cast("string"))
     if name in ("sample", "profiles"):
         sample = co.churn_sample(tables.accounts(), tables.level_snapshots(), tables.payment_txns(),
                                  period, level_band)
@@ -80,6 +90,15 @@ def audit_row(store: TableStore, name: str, approximate: bool = False) -> tuple:
     return name, TABLE_ORDER.index(name) + 1, rows, n_users
 
 
+def load_table(store: TableStore, name: str, rows: DataFrame) -> tuple[DataFrame, tuple]:
+    """Create the typed table if absent, replace its rows and audit them: the stored rows and their ``audit_row``."""
+    store.create_if_absent(name, TABLE_SCHEMAS[name])
+    stored = store.replace(name, rows, TABLE_SCHEMAS[name])
+    audit = audit_row(store, name)
+    log.info("loaded table %s (%d): %d rows, %d players", *audit)
+    return stored, audit
+
+
 def load_churn_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                       period: Period = TRAIN_PERIOD, level_band=LEVEL_BAND, data_range: Period = DATA_RANGE,
                       start_with: str = "sample", export_dir: str | None = None,
@@ -98,15 +117,81 @@ def load_churn_tables(spark: SparkSession, tables_dir: str, store_root: str | No
     for name in TABLE_ORDER[TABLE_ORDER.index(start_with):]:
         if name == stop_before:
             break
-        schema = TABLE_SCHEMAS[name]
-        store.create_if_absent(name, schema)
-        stored = store.replace(name, build_table(name, tables, period, level_band, data_range), schema)
-        audits.append(audit_row(store, name))
+        stored, audit = load_table(store, name, build_table(name, tables, period, level_band, data_range))
+        audits.append(audit)
         if export_dir:
             write_delimited(stored, f"{export_dir}/{name}")
     return spark.createDataFrame(audits, AUDIT_SCHEMA)
 
 
+def load_single_table(spark: SparkSession, tables_dir: str, name: str, store_root: str | None = None, **params) -> DataFrame:
+    """Load one churn table by itself (``params`` as in ``build_table``) and return its stored rows."""
+    store = open_store(spark, tables_dir, store_root)
+    return load_table(store, name, build_table(name, Warehouse(spark, tables_dir), **params))[0]
+
+
+def load_sample(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the labelled churn cohort."""
+    return load_single_table(spark, tables_dir, "sample", store_root)
+
+
+def load_profiles(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the static profile of every cohort player."""
+    return load_single_table(spark, tables_dir, "profiles", store_root)
+
+
+def load_payments(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load amount paid and transactions per player and booking day."""
+    return load_single_table(spark, tables_dir, "payments", store_root)
+
+
+def load_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load complaints filed per player and day."""
+    return load_single_table(spark, tables_dir, "reports", store_root)
+
+
+def load_abusers(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load matches shared with reported players per player and day."""
+    return load_single_table(spark, tables_dir, "abusers", store_root)
+
+
+def load_logins(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load client sessions and technical disconnects per player and day."""
+    return load_single_table(spark, tables_dir, "logins", store_root)
+
+
+def load_pings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load mean nearest-server ping per player and day."""
+    return load_single_table(spark, tables_dir, "pings", store_root)
+
+
+def load_sessions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load match performance per player and day."""
+    return load_single_table(spark, tables_dir, "sessions", store_root)
+
+
+def load_shop(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load silver and gold spent per player and day."""
+    return load_single_table(spark, tables_dir, "shop", store_root)
+
+
+def load_current_period(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2019, 12, 31),
+                        names: tuple[str, ...] = TABLE_ORDER, store_root: str | None = None) -> DataFrame:
+    """Load the named tables for the period that ends 30 days before ``run_date``, as a scheduled run does.
+
+    Other tables stay as they are.  Profiles take their players from the stored sample.
+    The store is by default one of its own, apart from that of a fixed period.
+    """
+    if unknown := set(names) - set(TABLE_ORDER):
+        raise ValueError(f"no such tables: {sorted(unknown)}")
+    store = TableStore(spark, store_root or f"{default_store_root(spark, tables_dir)}/current-period")
+    tables, period, audits = Warehouse(spark, tables_dir), period_until(run_date), []
+    for name in (name for name in TABLE_ORDER if name in names):
+        players = store.read("sample", TABLE_SCHEMAS["sample"]) if name == "profiles" else None
+        audits.append(load_table(store, name, build_table(name, tables, period, data_range=period, as_of=run_date, players=players))[1])
+    return spark.createDataFrame(audits, AUDIT_SCHEMA)
+
+
 def resume_churn_load(spark: SparkSession, tables_dir: str, start_with: str = "sample",
                       store_root: str | None = None, **params) -> DataFrame:
     """Continue a stopped load from ``start_with``; earlier tables are neither read nor rewritten."""
@@ -160,12 +245,11 @@ def export_churn_csv(spark: SparkSession, tables_dir: str, store_root: str | Non
 
 
 def read_exported_csv(spark: SparkSession, tables_dir: str, path: str | None = None,
-                      store_root: str | None = None, reload: bool = True) -> DataFrame:
+                      store_root: str | None = None) -> DataFrame:
     """Read an exported payments file back with its declared types (exporting it first if no path is given)."""
     if path is None:
-        store = ensure_loaded(spark, tables_dir, store_root, reload)
-        path = f"{store.root}/export/{uuid.uuid4().hex}/payments"
-        write_delimited(store.read("payments", TABLE_SCHEMAS["payments"]), path)
+        path = f"{open_store(spark, tables_dir, store_root).root}/export/{uuid.uuid4().hex}/payments"
+        write_delimited(build_table("payments", Warehouse(spark, tables_dir)), path)
     return read_delimited(spark, path, TABLE_SCHEMAS["payments"])
 
 

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnkit.plans import daily_jobs as dj
 from churnkit.plans import loading as ld
@@ -89,3 +90,20 @@ def test_refresh_replaces_only_the_range(spark, sf001, scratch):
     assert before == after
     want = duck_rows(f"SELECT count(*) FROM ({dj.DAILY_LOGINS_SQL}) WHERE log_dt >= DATE '2019-12-25'", sf001)
     assert sum(r["rows"] for r in counts if r["table_name"] == "logins") == want[0][0]
+
+
+def test_single_tables_replace_and_return_stored_rows(spark, sf001, scratch):
+    for _ in range(2):
+        rows = ld.load_payments(spark, sf001, f"{scratch}/store")
+    assert_same_rows(rows, dj.DAILY_PAYMENTS_SQL, sf001)
+
+
+def test_current_period_loads_chosen_tables_only(spark, sf001, scratch):
+    root, day = f"{scratch}/store", dt.date(2019, 12, 31)
+    first = ld.load_current_period(spark, sf001, day, ("sample", "reports"), root).collect()
+    assert [(r.table_name, r.position) for r in first] == [("sample", 1), ("reports", 4)]
+    again = ld.load_current_period(spark, sf001, day, ("profiles",), root).collect()
+    assert again[0].users == first[0].users
+    store = TableStore(spark, root)
+    assert store.read("reports").agg(F.max("log_dt")).first()[0] < dt.date(2019, 12, 1)
+    assert not store.exists("shop")

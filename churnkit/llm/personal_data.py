@@ -32,7 +32,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone", "key", "local_phone", "national_id")
 
 CANDIDATES = {
-    "key": re.compile(r"(?<![A-Za-z0-9_])(?=[a-z_+/-]{0,40}[0-9])(?=[0-9_+/-]{0,40}[A-Za-z])[A-Za-z0-9_+/-]{16,}+"),
+    "key": re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_+/-]{16,}+"),  # with a digit and a letter, see candidates
     "local_phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9]|[.-][0-9])"),
     "national_id": re.compile(r"(?<![0-9.-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9]|[.-][0-9])"),
 }
@@ -47,6 +47,8 @@ TRIGGERS = {
     "local_phone": re.compile(r"\b(?:call|cell|contact|fax|mobile|phone|tel|telephone)\b", re.IGNORECASE),
     "national_id": re.compile(r"\b(?:id|identity|national|passport|security|social|ssn)\b", re.IGNORECASE),
 }
+#: A key of strict form at the end of a longer run, such as "Token-ghp_..."; no + or / may follow its start.
+KEY_AT_END = re.compile(rf"(?<![A-Za-z0-9_])(?:{STRICT['key'].pattern})\Z")
 VOTES = ("form", "word", "marks")
 SHAPES = ("long", "mixed")
 
@@ -80,19 +82,28 @@ def exact_spans(text: str) -> list[Span]:
     return found
 
 
+def _key_start(run: str) -> int:
+    """Where the key in a run of key characters begins: at a strict form that ends the run, else at its start."""
+    found = KEY_AT_END.search(run, max(run.rfind("+"), run.rfind("/")) + 1)
+    return found.start() if found else 0
+
+
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
     """Candidate spans outside those taken, with votes (1 yes, -1 no, 0 nothing) and shape (0 or 1)."""
     taken = list(taken)
     for kind, pattern in CANDIDATES.items():
         for m in pattern.finditer(text):
             start, end = m.span()
+            if kind == "key" and not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+                continue
             if any(start < b and a < end for _, a, b in taken):
                 continue
             taken.append((kind, start, end))
-            before, after = text[max(0, start - 30) : start], text[end : end + 2]
+            own = start + _key_start(m[0]) if kind == "key" else start
+            before, after = text[max(0, own - 30) : own], text[end : end + 2]
             marks = bool(re.search(r"[=:]\s*[\"'(]?$", before))
             yield (kind, start, end), (
-                1 if STRICT[kind].fullmatch(m[0]) else -1,
+                1 if STRICT[kind].fullmatch(text, own, end) else -1,
                 1 if TRIGGERS[kind].search(before) else 0,
                 1 if marks else -1 if re.match(r"[\w/]", after) or re.search(r"[\w/]$", before) else 0,
                 int(end - start >= 24), int(bool(re.search("[A-Za-z]", m[0])) and len(set(m[0])) >= 8))

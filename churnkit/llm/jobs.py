@@ -79,7 +79,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: repetition counts, distances from the corpus' languages, and whether it is kept."""
     docs = corpus_table(spark, tables_dir, "documents")
     measures = quality.quality_measures(quality.language_references(docs))
-    return docs.select("doc_id", measures("text").alias("measures")).select("doc_id", "measures.*")
+    return docs.select("doc_id", measures("text", "lang").alias("measures")).select("doc_id", "measures.*")
 
 
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

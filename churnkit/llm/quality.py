@@ -1,10 +1,11 @@
 """Quality rules: repetition counts, and divergence of a text from the languages of the corpus.
 
-Every language of the corpus has two reference histograms, counted over all of its
+Every language with enough words has two reference histograms, counted over all of its
 documents: character classes, and common words (with all other words in one bin).  A
 document fails when even the nearest language is too far from it, as the Jensen-Shannon
 distance (base 2, 0 to 1) of either histogram.  Short texts have noisy histograms, so each
-distance counts only from a minimum length on.
+distance counts only from a minimum length on.  Other languages say nothing about a document
+whose own language has no reference, so its distances don't count.
 """
 
 from __future__ import annotations
@@ -46,8 +47,9 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class Languages:
-    """Reference histograms: shares by character class, and shares by common word, last that of all others."""
+    """Reference histograms by language: shares by character class, and shares by common word, last that of all others."""
 
+    names: list[str] = field(default_factory=list)
     classes: list[np.ndarray] = field(default_factory=list)
     words: list[tuple[list[bytes], np.ndarray]] = field(default_factory=list)
 
@@ -88,31 +90,30 @@ def _reference_counts(frames: Iterator[pd.DataFrame], max_bytes: int) -> Iterato
             yield out
 
 
-def language_references(docs: DataFrame, common_share: float = 0.002, language_share: float = 0.001,
+def language_references(docs: DataFrame, common_share: float = 0.002, language_words: int = 5000,
                         max_bytes: int = 6) -> Languages:
     """Count the reference histograms of every language over all documents.
 
     A common word has at most ``max_bytes`` UTF-8 bytes and at least ``common_share`` of the
-    language's words; a language has at least ``language_share`` of the corpus' words.  Both
-    shares bound what reaches the driver, whatever the corpus holds: at most
-    1 / language_share languages of 1 / common_share words.  Documents without a language
-    form one of their own.
+    language's words, so at most 1 / common_share words of a language reach the driver.  A
+    language needs ``language_words`` words, however large the others are: with fewer, its
+    shares are too rough.  Documents without a language form one of their own.
     """
     rows = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text").where("text IS NOT NULL")
     counts = stored(
         rows.mapInPandas(lambda frames: _reference_counts(frames, max_bytes), "lang string, kind string, key string, n long")
         .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "language-counts")
     sizes = counts.where("kind = 'words'").select("lang", F.col("n").alias("n_words"))
-    whole = sizes.agg(F.sum("n_words")).first()[0] or 0
-    sizes = sizes.where(F.col("n_words") >= max(1, language_share * whole))
+    sizes = sizes.where(F.col("n_words") >= language_words)
     found = (counts.join(sizes, "lang")
              .where((F.col("kind") == "class") | (F.col("kind") == "word") & (F.col("n") >= common_share * F.col("n_words")))
              .orderBy("lang", "kind", "key").toPandas())
     languages = Languages()
-    for _, own in found.groupby("lang"):
+    for name, own in found.groupby("lang"):
         classes = own[own.kind == "class"].set_index("key").n.reindex(CLASSES, fill_value=0).to_numpy(float)
         common = own[own.kind == "word"]
         shares = common.n.to_numpy(float) / own.n_words.iloc[0]
+        languages.names.append(name)
         languages.classes.append(classes / max(classes.sum(), 1))
         languages.words.append(([w.encode() for w in common.key], np.append(shares, 1 - shares.sum())))
     return languages
@@ -148,7 +149,7 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
             "class_distance double, word_distance double, base_failed boolean, kept boolean")
 
 
-def _measure(texts: pd.Series, languages: Languages, rules: QualityRules) -> pd.DataFrame:
+def _measure(texts: pd.Series, known: np.ndarray, languages: Languages, rules: QualityRules) -> pd.DataFrame:
     rows, classes, commons = [], [], [[] for _ in languages.words]
     places = [{w: k for k, w in enumerate(common)} for common, _ in languages.words]
     for text in texts:
@@ -177,18 +178,19 @@ def _measure(texts: pd.Series, languages: Languages, rules: QualityRules) -> pd.
     out["base_failed"] = (out.n_words < rules.min_words) | (100 * out.n_repeat_words > rules.max_repeated_pct * out.n_words)
     strange = (out.class_distance > rules.max_class_distance) & (n_chars >= rules.class_min_chars)
     strange |= (out.word_distance > rules.max_word_distance) & (out.n_words >= rules.word_min_words)
-    out["kept"] = ~out.base_failed & ~strange
+    out["kept"] = ~out.base_failed & ~(strange & known)
     return out
 
 
 def quality_measures(languages: Languages, rules: QualityRules = QualityRules()):
-    """A function of a text column that gives a struct of ``MEASURES``.
+    """A function of a text column and its language column that gives a struct of ``MEASURES``.
 
     A null text is an empty one: no words, so it fails ``min_words``.
     """
 
     @F.pandas_udf(MEASURES)
-    def measures(texts: pd.Series) -> pd.DataFrame:
-        return in_slices(texts, lambda part: _measure(part, languages, rules))
+    def measures(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        known = langs.fillna("").isin(languages.names)
+        return in_slices(texts, lambda part: _measure(part, known[part.index].to_numpy(), languages, rules))
 
     return measures.asNondeterministic()  # else Spark may run it once for each field

@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Documents that pass the quality rules."""
     measures = quality_measures(language_references(docs))
     verdict = "_".join(["verdict", *docs.columns])  # no input column has this name
-    return docs.withColumn(verdict, measures("text")).where(F.col(verdict).kept).select(docs.columns)
+    return docs.withColumn(verdict, measures("text", "lang")).where(F.col(verdict).kept).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # empty; of the elements below only svg can close itself
     r"|<(script|style|title|textarea|template|noscript|iframe|select|svg|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)

@@ -1,10 +1,10 @@
 """Streaming jobs over a folder of raw tables.
 
-Each job replays its raw table(s) in arrival order into a landing folder, runs
-the streaming rollup over it until everything available is consumed, and
-returns the daily table the stream keeps.  ``run_dir`` holds the landing files,
-the checkpoint and the changelog; passing the same ``run_dir`` again resumes the
-stream from its saved progress instead of starting over.
+Each job runs the streaming rollup over the files of its raw table(s), in file
+order and ``files_per_batch`` at a time, until everything available is consumed,
+and returns the daily table the stream keeps.  ``run_dir`` holds the checkpoint
+and the changelog; passing the same ``run_dir`` again resumes the stream from its
+saved progress instead of starting over.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.params import DATA_RANGE, Period
 from churnkit.plans.loading import open_store
-from churnkit.sources.store import FileSystemClient
 from churnkit.sources.warehouse import Warehouse
-from churnkit.streaming.replay import land_in_arrival_order
+from churnkit.streaming.replay import file_groups, stream_path
 from churnkit.streaming.rollups import (
     STREAM_SOURCES,
     run_abusers_stream,
@@ -32,19 +31,14 @@ def _run_dir(spark: SparkSession, tables_dir: str, name: str, run_dir: str | Non
     return f"{open_store(spark, tables_dir).root}/streams/{name}/{uuid.uuid4().hex}"
 
 
-def _landed(spark: SparkSession, tables_dir: str, table: str, run: str, slices: int) -> str:
-    landing = f"{run}/landing/{table}"
-    if not FileSystemClient(spark).exists(landing):
-        land_in_arrival_order(Warehouse(spark, tables_dir).table(table), landing, slices)
-    return landing
-
-
-def stream_daily(spark: SparkSession, tables_dir: str, name: str, run_dir: str | None = None, slices: int = 8,
+def stream_daily(spark: SparkSession, tables_dir: str, name: str, run_dir: str | None = None, files_per_batch: int = 1000,
                  days: Period = DATA_RANGE) -> DataFrame:
     """One single-table daily rollup maintained by a stream over its raw table."""
     run = _run_dir(spark, tables_dir, f"daily_{name}", run_dir)
-    landing = _landed(spark, tables_dir, STREAM_SOURCES[name], run, slices)
-    return run_rollup_stream(spark, name, landing, f"{run}/state", days)
+    warehouse, table = Warehouse(spark, tables_dir), STREAM_SOURCES[name]
+    for names in file_groups(warehouse, table, files_per_batch):
+        daily = run_rollup_stream(spark, name, stream_path(warehouse, table), f"{run}/state", days, names, files_per_batch)
+    return daily
 
 
 def stream_daily_payments(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -77,18 +71,24 @@ def stream_daily_shop(spark: SparkSession, tables_dir: str, run_dir: str | None
     return stream_daily(spark, tables_dir, "shop", run_dir)
 
 
-def stream_daily_abusers(spark: SparkSession, tables_dir: str, run_dir: str | None = None, slices: int = 8,
+def stream_daily_abusers(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int = 1000,
                          days: Period = DATA_RANGE) -> DataFrame:
     """Daily matches shared with reported players, kept current while matches and complaints stream in."""
     run = _run_dir(spark, tables_dir, "daily_abusers", run_dir)
-    matches = _landed(spark, tables_dir, "match_players", run, slices)
-    complaints = _landed(spark, tables_dir, "complaints", run, slices)
-    return run_abusers_stream(spark, matches, complaints, f"{run}/state", days)
+    warehouse, tables = Warehouse(spark, tables_dir), ("match_players", "complaints")
+    groups = [file_groups(warehouse, table, files_per_batch) for table in tables]
+    for k in range(max(map(len, groups))):
+        names = [own[min(k, len(own) - 1)] for own in groups]  # a group that was read before adds nothing
+        daily = run_abusers_stream(spark, *(stream_path(warehouse, table) for table in tables), f"{run}/state", days, *names,
+                                   files_per_batch)
+    return daily
 
 
 def stream_logins_late_cutoff(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                              cutoff: str = "2 days", slices: int = 8, days: Period = DATA_RANGE) -> DataFrame:
+                              cutoff: str = "2 days", files_per_batch: int = 1000, days: Period = DATA_RANGE) -> DataFrame:
     """Daily logins over the session stream, leaving out sessions that arrive after the event-time cutoff."""
     run = _run_dir(spark, tables_dir, "logins_late_cutoff", run_dir)
-    landing = _landed(spark, tables_dir, "client_sessions", run, slices)
-    return run_late_cutoff_logins(spark, landing, f"{run}/state", cutoff, days)
+    warehouse, table = Warehouse(spark, tables_dir), "client_sessions"
+    for names in file_groups(warehouse, table, files_per_batch):
+        daily = run_late_cutoff_logins(spark, stream_path(warehouse, table), f"{run}/state", cutoff, days, names, files_per_batch)
+    return daily

@@ -1,33 +1,29 @@
 """Replay a stored table through a streaming job in its arrival order.
 
-A backfill feeds a table that has already landed, in the order its rows arrived
-(file order), to the same streaming job that handles live arrivals: the rows are
-cut into consecutive arrival ranges and each range is written as its own file,
-oldest first, so the file source delivers them as successive micro-batches.
-Rows are neither changed, added nor dropped.
+A backfill feeds a table that has already landed to the same streaming job that
+handles live arrivals.  The stream reads the table's own files; those of a table
+are named in the order of their arrival, while their times of change may differ
+from it after a copy, so the job takes one group of names after the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def land_in_arrival_order(rows: DataFrame, landing_dir: str, slices: int = 8) -> str:
-    """Write ``rows`` (as read, in file order) into ``slices`` arrival-ordered files under ``landing_dir``."""
-    ordered = rows.withColumn("_arrival", F.monotonically_increasing_id()).cache()
-    try:
-        probs = [i / slices for i in range(1, slices)]
-        cuts = ordered.agg(F.percentile_approx("_arrival", probs, 10000).alias("q")).first()["q"] or []
-        bounds = [None, *sorted(set(cuts)), None]
-        for i in range(len(bounds) - 1):
-            lo, hi = bounds[i], bounds[i + 1]
-            part = ordered
-            if lo is not None:
-                part = part.filter(F.col("_arrival") >= F.lit(lo))
-            if hi is not None:
-                part = part.filter(F.col("_arrival") < F.lit(hi))
-            part.drop("_arrival").coalesce(1).write.mode("errorifexists").parquet(f"{landing_dir}/arrival-{i:04d}")
-    finally:
-        ordered.unpersist()
-    return landing_dir
+import re
+from urllib.parse import unquote
+
+from churnkit.sources.warehouse import Warehouse
+
+
+def stream_path(warehouse: Warehouse, table: str) -> str:
+    """The table's path for the file source, as a pattern: only so may it be a single file as well as a folder."""
+    path = warehouse.path(table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def file_groups(warehouse: Warehouse, table: str, files_per_batch: int) -> list[str | None]:
+    """Name patterns of the table's files, ``files_per_batch`` to each, in file order; None stands for all files."""
+    names = [unquote(path.rsplit("/", 1)[-1]) for path in sorted(warehouse.table(table).inputFiles())]
+    if len(names) <= files_per_batch:
+        return [None]
+    escaped = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) for name in names]
+    return ["{" + ",".join(escaped[k : k + files_per_batch]) + "}" for k in range(0, len(names), files_per_batch)]

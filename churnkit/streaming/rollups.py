@@ -54,6 +54,7 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")  # else files a week older than those already read are passed over
     )
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -152,6 +153,8 @@ def late_cutoff_logins(stream: DataFrame, cutoff: str = "2 days", days: Period =
                        technical: tuple[str, ...] = TECHNICAL_END_REASONS) -> DataFrame:
     """Daily logins over a stream, dropping sessions that arrive after the event-time watermark.
 
+    A session that arrived (``ingest_ts``) more than ``cutoff`` after its login is
+    left out too, so lateness doesn't depend on how many files a batch takes.
     The watermark trails the latest login time seen by ``cutoff``; a session whose
     login time is older than the watermark when it arrives is left out, and the
     per-day state is evicted once the day is past it, so state stays bounded.
@@ -161,6 +164,7 @@ def late_cutoff_logins(stream: DataFrame, cutoff: str = "2 days", days: Period =
     rows = (
         stream.filter((F.col("login_ts") >= F.lit(days.start).cast("timestamp_ntz"))
                       & (F.col("login_ts") < F.lit(days.end).cast("timestamp_ntz")))
+        .filter(F.coalesce(F.col("ingest_ts") <= F.col("login_ts") + F.expr(f"INTERVAL '{cutoff}'"), F.lit(True)))
         .withColumn("_event", F.col("login_ts").cast("timestamp"))
         .withWatermark("_event", cutoff)
         .dropDuplicatesWithinWatermark(["session_id"])

@@ -92,6 +92,22 @@ def test_late_cutoff_drops_only_late_sessions(spark, scratch):
     assert days[D(2019, 6, 10)] == 1 and days[D(2019, 6, 20)] == 1 and days[D(2019, 6, 19)] == 1
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, 1000])
+def test_late_cutoff_takes_files_in_order(spark, scratch, files_per_batch):
+    table = os.path.join(scratch, "client_sessions.parquet")
+    os.mkdir(table)
+    # The last file is the largest and the first to be written; one of its sessions arrives 18 days late.
+    for part, (first, n) in {2: (21, 3000), 0: (1, 1), 1: (11, 1)}.items():
+        rows = [(part * 10_000 + k, k, T(2019, 6, first, 12), None, "quit", None, T(2019, 6, first, 12)) for k in range(n)]
+        rows += [(99_999, 7, T(2019, 6, 3, 12), None, "quit", None, T(2019, 6, 21, 12))] * (part == 2)
+        spark.createDataFrame(rows, RAW_SCHEMAS["client_sessions"]).toPandas().to_parquet(
+            os.path.join(table, f"part-{part}.parquet"), coerce_timestamps="us")
+        os.utime(os.path.join(table, f"part-{part}.parquet"), (10**9 - part * 10**6,) * 2)
+    got = sj.stream_logins_late_cutoff(spark, scratch, os.path.join(scratch, "run"), files_per_batch=files_per_batch)
+    days = {r["log_dt"]: r["n"] for r in got.groupBy("log_dt").agg(F.sum("session_amt").alias("n")).collect()}
+    assert days == {D(2019, 6, 1): 1, D(2019, 6, 11): 1, D(2019, 6, 21): 3000}
+
+
 def test_changelog_compaction_keeps_the_view(spark, scratch):
     from churnkit.streaming.sinks import ChangelogSink
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.words import in_slices
@@ -30,14 +30,15 @@ class TaggerSettings:
     """How the field is trained.
 
     ``max_documents`` bounds the labelled rows that are used, taken by a hash of their id, and
-    ``max_characters`` those of longer texts.  A word marks toxic text if a share ``min_share`` of
+    ``max_characters`` their total length: of long texts fewer are taken, each of them whole, and
+    none that alone makes up over a twentieth of it.  A word marks toxic text if a share ``min_share`` of
     toxic documents holds it (fewer may be copies of one text) and its rate there is ``min_ratio``
     times that elsewhere.  Beginnings of
     ``stems`` bytes count like words.  The field's weights are fitted on ``field_documents`` of the rows.
     """
 
     max_documents: int = 8_000
-    max_characters: int = 40_000
+    max_characters: int = 40_000_000
     min_share: float = 0.02
     min_ratio: float = 6.0
     stems: tuple[int, ...] = (5, 6, 7, 8)
@@ -232,11 +233,14 @@ def _fit_scale(expected: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, settings: TaggerSettings = TaggerSettings()) -> pd.DataFrame:
-    """Texts with their label ``toxic``, a bounded number of both; rows without text or label are left out."""
+    """Whole texts with their label ``toxic``, bounded in number and total length; rows without text or label are left out."""
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_documents)
-    rows = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, settings.max_characters).alias("text"))
-    return rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(settings.max_documents).toPandas()
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sizes = rows.groupBy("doc_id").agg(F.sum(F.length("text")).alias("size")).where(F.col("size") * 20 <= settings.max_characters)
+    total = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))  # over max_documents rows at most
+    fitting = sizes.select("doc_id", total.alias("total")).where(F.col("total") <= settings.max_characters).select("doc_id")
+    return rows.join(F.broadcast(fitting), "doc_id").orderBy("doc_id", "text").limit(settings.max_documents).toPandas()
 
 
 def _score(texts: pd.Series, tagger: Tagger) -> pd.DataFrame:

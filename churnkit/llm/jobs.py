@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm import (
-    near_duplicates, packing, page_text, passages, personal_data, phrase_index, quality, token_files, toxicity,
+    near_duplicates, packing, page_text, passages, personal_data, phrase_index, quality, token_files, toxicity, vector_search,
 )
 from churnkit.llm.storage import new_folder
 from churnkit.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary
@@ -94,3 +94,8 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per document: what is left without 50-word passages of earlier documents."""
     found = passages.remove_repeated_passages(corpus_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, by id, with all others."""
+    return vector_search.top_inner_products(corpus_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -1,13 +1,9 @@
 """Hold-out split, class counts, nearest churned neighbours and SMOTE oversampling.
 
-Nothing here gathers the minority class in one place.  Neighbour search is exact
-and distributed: identical vectors are first collapsed into weighted
-representatives; representatives are binned on their highest-variance coordinate,
-each unresolved one meets only the representatives of its own and the two
-adjacent bins, and it is resolved once the points within the current radius
-reach ``k`` (they then provably include its ``k`` nearest) or its band holds every
-representative.  The radius doubles for the rest.  SMOTE then draws parents,
-neighbours and gaps from key hashes and builds the synthetic rows with equi-joins.
+Nothing here gathers the minority class in one place.  Neighbour search is exact and
+distributed: identical vectors are collapsed into one representative, and these are searched
+with a metric index (``neighbours``).  SMOTE then draws parents, neighbours and gaps from key
+hashes and builds the synthetic rows with equi-joins.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import unit_hash
+from churnkit.operators.neighbours import nearest_vectors
 from churnkit.params import HOLDOUT_SHARE, SEED, SMOTE_NEIGHBOURS, SMOTE_RATIO
 from churnkit.session import ensure_checkpoint_dir
 
@@ -95,10 +92,10 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
     Returns ``id_col``, ``neighbour_point``, ``neighbour_key``, ``rank`` (1 nearest)
     and ``distance``; fewer than ``k`` rows when fewer other points exist.
 
-    Identical vectors are collapsed first into one weighted representative, so a
+    Identical vectors are collapsed first into one representative, so a
     large group of equal points (say, idle players whose features are all zero)
     costs one search and a top-``k`` of its members instead of comparisons among
-    all of them.  Representatives are searched with the band join; each point then
+    all of them.  Representatives are searched with a metric index; each point then
     picks its ``k`` nearest among the ``k + 1`` smallest-key members of its own
     representative and of the nearest other representatives.
     """
@@ -112,7 +109,7 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
     if pts.count() <= 1:
         return empty
     reps = (
-        pts.groupBy("_vec").agg(F.min("_pid").alias("_rep"), F.count(F.lit(1)).alias("_g"))
+        pts.groupBy("_vec").agg(F.min("_pid").alias("_rep"), F.min("_key").alias("_key"))
         .checkpoint(eager=True)
     )
     members = pts.join(reps.select("_vec", "_rep"), "_vec")
@@ -121,7 +118,7 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
         members.withColumn("_m", F.row_number().over(in_rep)).filter(F.col("_m") <= k + 1)
         .select("_rep", "_pid", "_key", "_vec").checkpoint(eager=True)
     )
-    near_reps = _nearest_representatives(reps, k)
+    near_reps = nearest_vectors(reps, k)
     own = top_members.select("_rep", F.col("_pid").alias("_y"), F.col("_key").alias("neighbour_key"),
                              F.col("_vec").alias("_yv"), F.lit(0.0).alias("distance"))
     others = near_reps.join(
@@ -140,80 +137,6 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
     )
 
 
-def _nearest_representatives(reps: DataFrame, k: int) -> DataFrame:
-    """For each representative, the other representatives that can hold its points' ``k`` nearest.
-
-    ``reps`` has ``_rep`` (unique), ``_vec`` and the multiplicity ``_g``.  A point of
-    representative X has ``g_X - 1`` neighbours at distance 0 and needs
-    ``need = k - (g_X - 1)`` more.  Representatives are binned on their
-    highest-variance coordinate; X is resolved at radius ``r`` once the points of
-    the representatives within distance ``r`` reach ``need`` (all closer points lie
-    in the band, since a coordinate difference never exceeds the distance), or once
-    its band holds every representative.  For resolved X the representatives up to
-    the distance where ``need`` is reached are kept, ties included.  The radius
-    doubles for the rest.  Returns ``_rep``, ``_yrep`` and ``distance``.
-    """
-    spark = reps.sparkSession
-    dims = len(reps.select("_vec").first()[0])
-    stats = reps.agg(F.count(F.lit(1)).alias("n"),
-                     *[F.var_pop(F.col("_vec")[i]).alias(f"v{i}") for i in range(dims)]).first()
-    n_reps = stats["n"]
-    if n_reps <= 1:
-        return spark.createDataFrame([], "_rep bigint, _yrep bigint, distance double")
-    axis = max(range(dims), key=lambda i: stats[f"v{i}"] or 0.0)
-    coord = F.col("_vec")[axis]
-    lo_hi = reps.agg(F.min(coord).alias("lo"), F.max(coord).alias("hi")).first()
-    width = float(lo_hi["hi"] - lo_hi["lo"])
-    radius = width * (2.0 * k) / n_reps if width > 0 else 1.0
-
-    others = reps.select(F.col("_rep").alias("_yrep"), F.col("_vec").alias("_yv"), coord.alias("_yc"),
-                         F.col("_g").alias("_yg"))
-    pending = reps.select("_rep", F.col("_vec").alias("_xv"), coord.alias("_xc"),
-                          (F.lit(k) - (F.col("_g") - 1)).alias("_need")).filter(F.col("_need") > 0).cache()
-    remaining = pending.count()
-    found = []
-    while remaining > 0:
-        whole = radius >= width
-        bin_x = F.floor(F.col("_xc") / F.lit(radius)).cast("bigint")
-        bin_y = F.floor(F.col("_yc") / F.lit(radius)).cast("bigint")
-        near = pending.withColumn("_bin", F.explode(F.array(bin_x - 1, bin_x, bin_x + 1)))
-        cand = (
-            near.join(others.withColumn("_bin", bin_y), "_bin")
-            .filter((F.col("_rep") != F.col("_yrep")) & (F.abs(F.col("_xc") - F.col("_yc")) <= F.lit(radius)))
-            .withColumn("distance", _distance("_xv", "_yv"))
-        )
-        per_x = Window.partitionBy("_rep")
-        upto = per_x.orderBy("distance").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        scored = (
-            cand.withColumn("_band", F.count(F.lit(1)).over(per_x))
-            .withColumn("_within", F.sum(F.when(F.col("distance") <= F.lit(radius), F.col("_yg"))
-                                         .otherwise(F.lit(0))).over(per_x))
-            .withColumn("_cum", F.sum("_yg").over(upto))
-        )
-        done = F.lit(whole) | (F.col("_within") >= F.col("_need")) | (F.col("_band") >= n_reps - 1)
-        reach = F.min(F.when(F.col("_cum") >= F.col("_need"), F.col("distance"))).over(per_x)
-        kept = (
-            scored.filter(done).withColumn("_reach", reach)
-            .filter(F.col("_reach").isNull() | (F.col("distance") <= F.col("_reach")))
-            .select("_rep", "_yrep", "distance")
-            .cache()
-        )
-        resolved = kept.select("_rep").distinct()
-        solved = resolved.count()
-        found.append(kept)
-        remaining -= solved
-        if whole or remaining <= 0:
-            break
-        pending = pending.join(resolved, "_rep", "left_anti").cache()
-        radius *= 2.0
-    if not found:
-        return spark.createDataFrame([], "_rep bigint, _yrep bigint, distance double")
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 def approx_nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str = "point_id",
                               key_col: str = "user_id", vec_col: str = "vec", hash_tables: int = 4,
                               seed: int = SEED) -> DataFrame:

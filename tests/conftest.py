@@ -10,6 +10,7 @@ from churnkit.session import build_session
 RAW_TABLES = (
     "accounts", "level_snapshots", "payment_txns", "client_sessions", "match_players",
     "complaints", "ping_samples", "shop_purchases", "personal_records",
+    *(f"export_{name}" for name in ("sample", "profiles", "payments", "reports", "logins", "sessions", "shop")),
 )
 
 

@@ -72,7 +72,13 @@ def class_counts(raw: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(raw, dtype=np.uint8), minlength=256) @ CLASS_OF_BYTE
 
 
-def _reference_counts(frames: Iterator[pd.DataFrame], max_bytes: int) -> Iterator[pd.DataFrame]:
+def _reference_counts(frames: Iterator[pd.DataFrame], held: int = 200_000) -> Iterator[pd.DataFrame]:
+    """Counts by language of words, characters and, under the empty key, all words; in parts of about ``held`` words."""
+    def part(lang: str, words: Counter, classes: np.ndarray, n_words: int) -> pd.DataFrame:
+        kinds = ["word"] * len(words) + ["class"] * len(CLASSES) + ["words"]
+        return pd.DataFrame({"lang": lang, "kind": kinds, "key": [*(w.decode() for w in words), *CLASSES, ""],
+                             "n": [*words.values(), *classes.tolist(), n_words]})
+
     for frame in frames:
         for lang, texts in frame.groupby("lang")["text"]:
             words, classes, n_words = Counter(), np.zeros(len(CLASSES), dtype=np.int64), 0
@@ -81,27 +87,24 @@ def _reference_counts(frames: Iterator[pd.DataFrame], max_bytes: int) -> Iterato
                 found = raw.translate(ASCII_LOWER).split()
                 n_words += len(found)
                 classes += class_counts(raw)
-                words.update([w for w in found if len(w) <= max_bytes])
-            rows = [("word", w.decode(), n) for w, n in words.items()]
-            rows += [("class", name, int(n)) for name, n in zip(CLASSES, classes, strict=True)]
-            rows.append(("words", "", n_words))
-            out = pd.DataFrame(rows, columns=["kind", "key", "n"])
-            out.insert(0, "lang", lang)
-            yield out
+                words.update(found)
+                if len(words) > held:
+                    yield part(lang, words, classes, n_words)
+                    words, classes, n_words = Counter(), np.zeros(len(CLASSES), dtype=np.int64), 0
+            yield part(lang, words, classes, n_words)
 
 
-def language_references(docs: DataFrame, common_share: float = 0.002, language_words: int = 5000,
-                        max_bytes: int = 6) -> Languages:
+def language_references(docs: DataFrame, common_share: float = 0.002, language_words: int = 5000) -> Languages:
     """Count the reference histograms of every language over all documents.
 
-    A common word has at most ``max_bytes`` UTF-8 bytes and at least ``common_share`` of the
-    language's words, so at most 1 / common_share words of a language reach the driver.  A
+    A common word has at least ``common_share`` of the language's words, so at most
+    1 / common_share words of a language reach the driver.  A
     language needs ``language_words`` words, however large the others are: with fewer, its
     shares are too rough.  Documents without a language form one of their own.
     """
     rows = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text").where("text IS NOT NULL")
     counts = stored(
-        rows.mapInPandas(lambda frames: _reference_counts(frames, max_bytes), "lang string, kind string, key string, n long")
+        rows.mapInPandas(_reference_counts, "lang string, kind string, key string, n long")
         .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "language-counts")
     sizes = counts.where("kind = 'words'").select("lang", F.col("n").alias("n_words"))
     sizes = sizes.where(F.col("n_words") >= language_words)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import cache
 from itertools import product
 
@@ -28,11 +29,11 @@ LABELLED = """
 1,5,20,90    0,20  0,5,60,200  0,100  0,5,60,200  0,100  0,1  1    0  1
 3,9,30       100   0,5,60      0,100  0,5,60      0,100  0    1    0  0
 1,6,30,90    0,100 2,60        0,100  2,60        0,100  0,1  0,1  1  0
-20,60,150    0,20  0,3,60      0,100  0,3,60      0,100  0,1  0    0  1
-1,5,10       0,20  60,150      0      60,150      0      0,1  0    0  1
-3,9          0     0,3         0,100  60,150      0      1    0    0  1
-1,5,10       0     0,3,8       0,100  0,3,8       0,100  0,1  0    0  0
-2,6,30       80,100 0,3,60     0,100  0,3,60      0,100  0,1  0    0  0
+10,60,150    0,20  0,3,60      0,100  0,3,60      0,100  0,1  0    0  1
+1,3,5,9      0,20  2,5,12,60   0,20   0,2,12,60   0,100  0,1  0    0  1
+1,3,5,9      0,20  0,2,12,60   0,100  2,5,12,60   0,20   0,1  0    0  1
+1,3,9        0     0,3,8       100    0,3,8       100    0    0    0  0
+2,6,30,90    80,100 0,3,60     0,100  0,3,60      0,100  0,1  0    0  0
 """
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -46,6 +47,9 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising banner breadc
     notice pagination popup promo promotion recommended related replies reply search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split())
 ARTICLE_NAMES = frozenset("article entry post story".split())
+#: Words that say a name speaks of the page around a part, not of the part itself: "has-sidebar", "no-header".
+ABOUT_OTHERS = frozenset("has hide is layout no not with without".split())
+WHOLE_PAGE = frozenset("article body html main".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -54,7 +58,8 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
+VALUES = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -62,16 +67,23 @@ def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
         return True
     if not attributes:
         return False
-    names = {name for value in NAMES.findall(attributes) for name in re.split(r"[^a-z]+", value.lower())}
+    if "hidden" in VALUES.sub(" ", attributes).lower().split() or INVISIBLE.search(attributes):
+        return True
+    names: set[str] = set()
+    for value in NAMES.findall(attributes) if tag not in WHOLE_PAGE else ():
+        for name in value.lower().strip("\"'").split():
+            parts = set(re.split(r"[^a-z]+", name))
+            names |= parts if not parts & ABOUT_OTHERS else set()
     if names & ARTICLE_NAMES:
         names -= {"header", "footer"} if tag.startswith("h") else {"header"}
-    return bool(names & ASIDE_NAMES or HIDDEN.search(attributes))
+    return bool(names & ASIDE_NAMES)
 
 
 def flat_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """Text blocks of a page in order, and their features."""
     texts, rows = [], []
     open_tags: list[tuple[str, bool, bool]] = []  # name, inside an article, inside an aside
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     links = linked = 0
     heading = aside = False
@@ -103,13 +115,16 @@ def flat_blocks(page: str) -> tuple[list[str], np.ndarray]:
         if not tag or tag in ("br", "a"):
             continue
         if token[2]:
-            if tag in CONTAINERS and any(name == tag for name, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            while n_open[tag]:
+                name = open_tags.pop()[0]
+                n_open[name] -= 1
+                if name == tag:
+                    break
         else:
             _, inside, beside = open_tags[-1] if open_tags else ("", False, False)
             beside_now = _is_aside(tag, token[4], inside or tag == "article")
             if tag in CONTAINERS and not token[4].endswith("/"):
+                n_open[tag] += 1
                 open_tags.append((tag, inside or tag in ("article", "main"), beside or beside_now))
             elif tag in BLOCKS:
                 aside = beside_now

@@ -11,9 +11,11 @@ is, and its posteriors train a logistic classifier on votes and shape, which dec
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -91,12 +93,15 @@ def _key_start(run: str) -> int:
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
     """Candidate spans outside those taken, with votes (1 yes, -1 no, 0 nothing) and shape (0 or 1)."""
     taken = list(taken)
-    for kind, pattern in CANDIDATES.items():
+    for kind, pattern in CANDIDATES.items():  # spans of one pattern never overlap
+        taken.sort(key=lambda span: span[1])
+        starts, reach = [a for _, a, _ in taken], list(accumulate((b for _, _, b in taken), max))
         for m in pattern.finditer(text):
             start, end = m.span()
             if kind == "key" and not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
                 continue
-            if any(start < b and a < end for _, a, b in taken):
+            before_end = bisect_left(starts, end)
+            if before_end and reach[before_end - 1] > start:
                 continue
             taken.append((kind, start, end))
             own = start + _key_start(m[0]) if kind == "key" else start

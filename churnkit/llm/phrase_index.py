@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnkit.llm.storage import new_folder, stored
 
-SEGMENT_CHARS = 2_500_000
+SEGMENT_CHARS = 1_200_000
 SEGMENT = ("segment long, doc_ids array<bigint>, starts array<int>, n_words int, terms binary, "
            "first binary, places binary")
 PLACE = "<u4"

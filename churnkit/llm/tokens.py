@@ -34,18 +34,17 @@ class PieceEncoder:
     A piece is a word with the white space before it.  This holds for byte-level vocabularies
     whose tokens never reach from a word into the white space that follows it, and that keep
     a run of letters in one part, apart from punctuation.  Runs of letters go straight to the
-    library's model, all else through the whole tokenizer; ``held`` bounds the pieces and
-    runs that are remembered.
+    library's model, unless normalising turns a letter into a letter and a mark; all else goes
+    through the whole tokenizer.  ``held`` bounds the pieces that are remembered.
     """
 
-    def __init__(self, content: str, held: int = 600_000):
+    def __init__(self, content: str, held: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
         self.held = held
         self.pieces: dict[str, bytes] = {}
-        self.letters: dict[str, bytes] = {}
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.alphabet = _byte_alphabet()
         self.keeps_space = self._whole(" a") != self._whole("a")
@@ -55,27 +54,29 @@ class PieceEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
 
-    def _letters(self, run: str) -> bytes:
-        """Ids of letters, with the space before them if the vocabulary keeps it."""
-        found = self.letters.get(run)
-        if found is None:
-            normal = run
-            if self.tokenizer.normalizer is not None:
-                normal = run.lower() if run.isascii() else self.tokenizer.normalizer.normalize_str(run)
-            spelled = normal.encode().decode("latin-1").translate(self.alphabet)
-            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
-            found = self.letters[run] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+    def _normal(self, word: str) -> str:
+        if self.tokenizer.normalizer is None:
+            return word
+        return word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+
+    def _model(self, normal: str) -> bytes:
+        """Ids of normalised letters, with or without a space before them."""
+        ids = [token.id for token in self.tokenizer.model.tokenize(normal.encode().decode("latin-1").translate(self.alphabet))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _piece(self, piece: str) -> bytes:
-        word = piece[1:]
-        if piece[0] == " ":
-            if word.isalpha():
-                return self._letters(piece if self.keeps_space else word)
-            if word[:-1].isalpha() and word[-1] in ",.;:!?":
-                return self._letters((piece if self.keeps_space else word)[:-1]) + self.marks[word[-1]]
-        if piece[0] == "\n" and word.isalpha():
-            return self.marks["\n"] + self._letters(word)
+        word, mark = piece[1:], b""
+        if piece[0] == " " and word[-1:] in ",.;:!?":
+            word, mark = word[:-1], self.marks.get(word[-1:], b"")
+        if piece[0] in " \n" and word.isalpha():
+            normal = self._normal(word)
+            if normal.isalpha():
+                if piece[0] == "\n":
+                    return self.marks["\n"] + self._model(normal)
+                known = self.pieces.get(" " + word)
+                if known is None:
+                    known = self.pieces[" " + word] = self._model(" " * self.keeps_space + normal)
+                return known + mark
         return self._whole(piece)
 
     @cached_property
@@ -84,9 +85,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for memory in (self.pieces, self.letters):
-            if len(memory) > self.held:
-                memory.clear()
+        if len(self.pieces) > self.held:
+            self.pieces.clear()
         cut = [None if any(s in text for s in self.special) else self.cut(text) for text in texts]
         for piece in set().union(*filter(None, cut)) - self.pieces.keys():
             self.pieces[piece] = self._piece(piece)

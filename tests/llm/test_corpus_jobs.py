@@ -173,3 +173,11 @@ def test_empty_tables_give_empty_results(spark):
     assert packing.pack_documents(docs, tokens.vocabulary(tokens.WORD_VOCABULARY), 1).count() == 0
 
 
+
+
+@pytest.mark.parametrize("file", [tokens.WORD_VOCABULARY, tokens.BYTE_VOCABULARY])
+def test_letters_of_all_scripts_get_the_librarys_ids(file):
+    encoder = tokens.PieceEncoder(tokens.vocabulary(file))
+    letters = [chr(code) for code in range(0x41, 0x20000) if chr(code).isalpha() and not 0x3400 <= code <= 0xD7FF]
+    texts = [f"in {letter}stanbul a{letter}, {letter}.\n{letter}b" for letter in letters[::7] + ["İ", "בּ", "क़"]]
+    assert encoder.encode(texts) == [encoder._whole(text) for text in texts]

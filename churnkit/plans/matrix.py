@@ -8,6 +8,8 @@ cleaned features, gathered in one map column.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from churnkit.operators.cohort import churn_sample
 from churnkit.operators.lookback import active_player_means, lookback_days, window_names
 from churnkit.operators.profiles import PROFILE_COLUMNS, profile_table
 from churnkit.operators.rollups import ROLLUPS
-from churnkit.params import DATA_RANGE, LEVEL_BAND, SEED, TRAIN_PERIOD, WINDOWS, Period
+from churnkit.params import AS_OF, DATA_RANGE, LEVEL_BAND, SEED, TRAIN_PERIOD, WINDOWS, Period
 from churnkit.session import ensure_checkpoint_dir
 
 BASE_COLUMNS = ("level", "donate_total")
@@ -35,13 +37,13 @@ def matrix_feature_names(windows=WINDOWS) -> list[str]:
 
 def build_matrix(tables, period: Period = TRAIN_PERIOD, windows=WINDOWS, data_range: Period = DATA_RANGE,
                  level_band=LEVEL_BAND, seed: int = SEED, sample: DataFrame | None = None,
-                 label: bool = True) -> DataFrame:
+                 label: bool = True, as_of: dt.date = AS_OF) -> DataFrame:
     """The wide raw matrix for ``period`` from the raw ``tables`` (a ``Warehouse``).
 
     Daily rollups are restricted to the days the windows can reach, so the raw scans
     read only those days.  Each source contributes one join to the cohort and one
     aggregate keyed by player; the per-source blocks and the profile then join on
-    the player key.
+    the player key.  Ages are those on ``as_of``.
     """
     if sample is None:
         sample = churn_sample(tables.accounts(), tables.level_snapshots(), tables.payment_txns(),
@@ -58,7 +60,7 @@ def build_matrix(tables, period: Period = TRAIN_PERIOD, windows=WINDOWS, data_ra
         daily = rollup.build(tables, days, players=anchors)
         means = active_player_means(anchors, daily, rollup.metrics, windows)
         matrix = matrix.join(means, "user_id", "left")
-    profiles = profile_table(sample, tables.accounts(), tables.personal_records())
+    profiles = profile_table(sample, tables.accounts(), tables.personal_records(), as_of)
     matrix = matrix.join(profiles, "user_id", "inner")
     return matrix.select(*base_cols, *all_window_names(windows), *PROFILE_COLUMNS)
 

@@ -13,9 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.params import DATA_RANGE, Period
+from churnkit.params import DATA_RANGE, TRAIN_PERIOD, Period
 from churnkit.plans.loading import open_store
 from churnkit.sources.warehouse import Warehouse
+from churnkit.streaming.cohort import run_cohort_stream
 from churnkit.streaming.replay import file_groups, stream_path
 from churnkit.streaming.rollups import (
     STREAM_SOURCES,
@@ -92,3 +93,13 @@ def stream_logins_late_cutoff(spark: SparkSession, tables_dir: str, run_dir: str
     for names in file_groups(warehouse, table, files_per_batch):
         daily = run_late_cutoff_logins(spark, stream_path(warehouse, table), f"{run}/state", cutoff, days, names, files_per_batch)
     return daily
+
+
+def stream_cohort_labels(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int = 1000,
+                         period: Period = TRAIN_PERIOD) -> DataFrame:
+    """The period's labelled players, kept current while client_sessions streams in."""
+    run = _run_dir(spark, tables_dir, "cohort_labels", run_dir)
+    warehouse, table = Warehouse(spark, tables_dir), "client_sessions"
+    for names in file_groups(warehouse, table, files_per_batch):
+        labels = run_cohort_stream(spark, stream_path(warehouse, table), warehouse.accounts(), f"{run}/state", period, names, files_per_batch)
+    return labels

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import rollups as ro
+from churnkit.operators.cohort import cohort_labels
 from churnkit.sources.warehouse import RAW_SCHEMAS
 from churnkit.streaming import jobs as sj
+from churnkit.streaming.cohort import run_cohort_stream
 from churnkit.streaming.rollups import run_abusers_stream, run_rollup_stream
 from churnkit.plans import daily_jobs as dj
 
@@ -120,3 +122,20 @@ def test_changelog_compaction_keeps_the_view(spark, scratch):
     assert sorted(tuple(r) for r in sink.latest().collect()) == [(1, 9.0), (2, 2.5), (3, 3.0), (4, 4.0)]
     sink.write(spark.createDataFrame([(9, 0.0)], schema), 4)  # a replayed batch is stored once
     assert sorted(tuple(r) for r in sink.latest().collect()) == [(1, 9.0), (2, 2.5), (3, 3.0), (4, 4.0)]
+
+
+def test_cohort_labels_are_withdrawn_and_survive_a_restart(spark, sf001, scratch):
+    """Sessions arrive in another order, some twice, and the stream stops half way."""
+    sessions = spark.read.schema(RAW_SCHEMAS["client_sessions"]).parquet(os.path.join(sf001, "client_sessions.parquet"))
+    accounts = spark.read.schema(RAW_SCHEMAS["accounts"]).parquet(os.path.join(sf001, "accounts.parquet"))
+    source, state = os.path.join(scratch, "sessions"), os.path.join(scratch, "state")
+    early = F.col("login_ts") < F.lit(dt.datetime(2019, 10, 1))
+    again = F.xxhash64("session_id") % 5 == 0
+    sessions.where(early).repartition(2, "session_id").write.parquet(f"{source}/arrival=0")
+    before = {r.user_id for r in run_cohort_stream(spark, source, accounts, state).where("is_churned = 1").collect()}
+    sessions.where(~early | again).repartition(2, "session_id").write.parquet(f"{source}/arrival=1")
+    found = run_cohort_stream(spark, source, accounts, state)
+    last = sessions.groupBy("user_id").agg(F.max("login_ts").alias("login_last_ts"))
+    want = cohort_labels(accounts.drop("login_last_ts").join(last, "user_id")).withColumn("user_id", F.col("user_id").cast("string"))
+    assert sorted(map(tuple, found.select("user_id", "is_churned", "login_last_dt").collect())) == sorted(map(tuple, want.collect()))
+    assert before - {r.user_id for r in found.where("is_churned = 1").collect()}  # came back, so the label is gone

@@ -104,6 +104,7 @@ def _packed_pieces(frames: Iterator[pd.DataFrame], content: str, end_id: int, li
                     done = block()
                     yield done
                     bins, rows, size = int(done.bin.max()) + 1, [], 0
+    encoder(content).pieces.clear()
     if rows:
         yield block()
 

@@ -94,6 +94,7 @@ def _segments(frames: Iterator[pd.DataFrame], content: str, end_id: int) -> Iter
                     yield segment()
                     made, first = made + 1, first + size
                     ids, doc_ids, starts, size = [], [], [], 0
+    encoder(content).pieces.clear()
     if doc_ids:
         yield segment()
 

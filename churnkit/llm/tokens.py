@@ -98,7 +98,10 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 
 
 def encoder(content: str) -> PieceEncoder:
-    """The encoder of a vocabulary; a Python worker keeps it from task to task."""
+    """The encoder of a vocabulary; a Python worker keeps it from task to task.
+
+    A task that is done clears its ``pieces``: the next one may do other work and need the memory.
+    """
     key = hashlib.md5(content.encode()).hexdigest()
     if key not in _ENCODERS:
         _ENCODERS[key] = PieceEncoder(content)

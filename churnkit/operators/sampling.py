@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import unit_hash
-from churnkit.operators.neighbours import nearest_vectors
+from churnkit.operators.neighbours import hashed_vectors, nearest_vectors
 from churnkit.params import HOLDOUT_SHARE, SEED, SMOTE_NEIGHBOURS, SMOTE_RATIO
 from churnkit.session import ensure_checkpoint_dir
 
@@ -78,13 +76,8 @@ def index_rows(df: DataFrame, order_by, id_col: str = "point_id") -> DataFrame:
     )
 
 
-def _distance(a: str, b: str):
-    squares = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str = "point_id",
-                       key_col: str = "user_id", vec_col: str = "vec") -> DataFrame:
+                       key_col: str = "user_id", vec_col: str = "vec", search=nearest_vectors) -> DataFrame:
     """Exact ``k`` nearest other points of every point by Euclidean distance.
 
     ``points`` has a unique ``id_col``, a ``key_col`` and ``vec_col`` (array<double>).
@@ -118,7 +111,7 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
         members.withColumn("_m", F.row_number().over(in_rep)).filter(F.col("_m") <= k + 1)
         .select("_rep", "_pid", "_key", "_vec").checkpoint(eager=True)
     )
-    near_reps = nearest_vectors(reps, k)
+    near_reps = search(reps, k)
     own = top_members.select("_rep", F.col("_pid").alias("_y"), F.col("_key").alias("neighbour_key"),
                              F.col("_vec").alias("_yv"), F.lit(0.0).alias("distance"))
     others = near_reps.join(
@@ -138,33 +131,12 @@ def nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str
 
 
 def approx_nearest_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS, id_col: str = "point_id",
-                              key_col: str = "user_id", vec_col: str = "vec", hash_tables: int = 4,
-                              seed: int = SEED) -> DataFrame:
-    """Approximate ``k`` nearest neighbours by random-projection hashing.
+                              key_col: str = "user_id", vec_col: str = "vec") -> DataFrame:
+    """Approximate ``k`` nearest neighbours by random-projection hashing, as ``nearest_neighbours`` returns them.
 
-    Only points sharing a hash bucket in some table are compared, so the cost grows
-    with bucket sizes instead of with all pairs; a point whose true neighbours fall
-    in other buckets gets farther ones or fewer than ``k``.
+    Only vectors that share a hash bucket are compared, so some neighbours can be farther ones.
     """
-    spread = points.agg(*[F.stddev_pop(F.col(vec_col)[i]) for i in range(len(points.first()[vec_col]))]).first()
-    scale = max([s for s in spread if s is not None] + [1.0])
-    data = points.select(id_col, key_col, vec_col, array_to_vector(vec_col).alias("_v"))
-    lsh = BucketedRandomProjectionLSH(inputCol="_v", outputCol="_h", bucketLength=scale,
-                                      numHashTables=hash_tables, seed=seed)
-    model = lsh.fit(data)
-    pairs = model.approxSimilarityJoin(data, data, threshold=float("inf"), distCol="distance")
-    cand = pairs.select(
-        F.col(f"datasetA.{id_col}").alias(id_col),
-        F.col(f"datasetB.{id_col}").alias("neighbour_point"),
-        F.col(f"datasetB.{key_col}").cast("string").alias("neighbour_key"),
-        F.col(f"datasetB.{vec_col}").alias("_yv"),
-        "distance",
-    ).filter(F.col(id_col) != F.col("neighbour_point"))
-    rank = F.row_number().over(Window.partitionBy(id_col).orderBy("distance", "neighbour_key", "_yv"))
-    return (
-        cand.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
-        .select(id_col, "neighbour_point", "neighbour_key", "rank", "distance")
-    )
+    return nearest_neighbours(points, k, id_col, key_col, vec_col, search=hashed_vectors)
 
 
 def minority_points(train: DataFrame, feature_names, label_col: str = "is_churned") -> DataFrame:

@@ -1,14 +1,17 @@
-"""Checks a data team runs around the churn model: label balance by level, feature drift, importances."""
+"""Checks a data team runs around the churn model: label balance by level, retention, feature drift, importances."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators.cohort import game_accounts
+from churnkit.operators.rollups import daily_payments
 from churnkit.params import MODEL_FEATURES, SCORE_PERIOD, TRAIN_PERIOD, Period
 from churnkit.plans.cohort_jobs import churn_sample, churn_sample_sql
 from churnkit.plans.feature_jobs import clean_scoring_matrix, clean_training_matrix
 from churnkit.plans.matrix import matrix_feature_names
+from churnkit.sources.warehouse import Warehouse
 
 LEVEL_BAND_WIDTH = 10
 
@@ -36,6 +39,52 @@ GROUP BY 1, 2
 """
 
 
+def retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first login and each later month with logins at all: who was still active, who paid, and how much.
+
+    A player counts once a month, however often they logged in or paid.  Months in which
+    nobody of a cohort was active have a row, too.
+    """
+    tables = Warehouse(spark, tables_dir)
+    players = game_accounts(tables.accounts()).where("login_first_ts IS NOT NULL").dropDuplicates(["user_id"]).select(
+        "user_id", F.trunc("login_first_ts", "month").alias("cohort_month"))
+    logins = tables.client_sessions().select("user_id", F.trunc("login_ts", "month").alias("month"))
+    paid = daily_payments(tables.payment_txns()).groupBy("user_id", F.trunc("log_dt", "month").alias("month")).agg(
+        F.sum(F.col("pay_amt").cast("decimal(38,10)")).alias("paid"))
+    key = ["cohort_month", "month"]
+    active = logins.distinct().join(players, "user_id").groupBy(*key).agg(F.count("*").alias("n_active"))
+    payers = paid.join(players, "user_id").groupBy(*key).agg(F.count("*").alias("n_payers"), F.sum("paid").cast("double").alias("paid"))
+    span = logins.agg(F.min("month").alias("first"), F.max("month").alias("last"))  # one row
+    sizes = players.groupBy("cohort_month").agg(F.count("*").alias("n_players"))
+    months = sizes.join(F.broadcast(span), F.col("cohort_month") <= F.col("last")).select(
+        "cohort_month", "n_players", F.explode(F.sequence(F.greatest("cohort_month", "first"), "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+    def filled(name: str, kind: str = "bigint"):
+        return F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+
+    return months.join(active, key, "left").join(payers, key, "left").select(
+        *key, "n_players", filled("n_active"), (F.coalesce("n_active", F.lit(0)) / F.col("n_players")).alias("retention"),
+        filled("n_payers"), filled("paid", "double"))
+
+
+RETENTION_BY_COHORT_SQL = """
+WITH players AS (
+  SELECT DISTINCT user_id, date_trunc('month', login_first_ts)::DATE AS cohort_month
+  FROM accounts WHERE project_id = 1234 AND login_first_ts IS NOT NULL
+), logins AS (SELECT DISTINCT user_id, date_trunc('month', login_ts)::DATE AS month FROM client_sessions),
+months AS (SELECT DISTINCT month FROM logins),
+payments AS (
+  SELECT user_id, date_trunc('month', log_dt)::DATE AS month, sum(pay_amt::DECIMAL(38, 10)) AS paid
+  FROM (SELECT DISTINCT txn_id, global_user_id AS user_id, log_dt, pay_amt FROM payment_txns WHERE project_id IN (10, 20, 30))
+  WHERE log_dt >= DATE '2019-01-01' AND log_dt < DATE '2020-01-01' GROUP BY ALL
+)
+SELECT cohort_month, month, count(*) AS n_players, count(l.user_id) AS n_active, count(l.user_id) / count(*) AS retention,
+       count(p.user_id) AS n_payers, coalesce(sum(p.paid), 0)::DOUBLE AS paid
+FROM players JOIN months ON month >= cohort_month LEFT JOIN logins l USING (user_id, month) LEFT JOIN payments p USING (user_id, month)
+GROUP BY ALL
+"""
+
+
 def feature_summary(df: DataFrame, names) -> DataFrame:
     """Mean and population deviation of each named feature, one row per feature (a long-form aggregate)."""
     entries = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])

@@ -7,6 +7,10 @@ def test_churn_rate_by_level_band_matches_sql(spark, sf001):
     assert_same_rows(mo.churn_rate_by_level_band(spark, sf001), mo.CHURN_RATE_BY_LEVEL_BAND_SQL, sf001)
 
 
+def test_retention_by_cohort_matches_sql(spark, sf001):
+    assert_same_rows(mo.retention_by_cohort(spark, sf001), mo.RETENTION_BY_COHORT_SQL, sf001)
+
+
 def test_feature_summary(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, None)], "a double, b double")
     got = {r["feature"]: (r["mean"], r["deviation"]) for r in mo.feature_summary(df, ["a", "b"]).collect()}

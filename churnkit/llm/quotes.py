@@ -39,7 +39,7 @@ def own_text(text):
 def latest_writers(lines: DataFrame, span: int = 1000) -> DataFrame:
     """For quoted lines (level over 0): writer, the latest message before in the thread that wrote the line itself.
 
-    ``lines`` has thread, sent, hash and level.  A line may fill a third of a busy thread, so
+    ``lines`` has thread, sent, hash, level and size.  A line may fill a third of a busy thread, so
     its messages are cut into spans of ``span`` places: one window runs inside each span, and
     another over the last writer of each.
     """
@@ -50,7 +50,7 @@ def latest_writers(lines: DataFrame, span: int = 1000) -> DataFrame:
     spans = lines.groupBy("thread", "hash", "span").agg(F.max(wrote).alias("last"))
     spans = spans.select("thread", "hash", "span", F.max("last").over(across).alias("earlier"))
     return (lines.withColumn("recent", F.max(wrote).over(inside)).where("level > 0").join(spans, ["thread", "hash", "span"])
-            .select("thread", "sent", "hash", "level", F.coalesce("recent", "earlier").alias("writer")))
+            .select("thread", "sent", "hash", "level", "size", F.coalesce("recent", "earlier").alias("writer")))
 
 
 def linked_replies(messages: DataFrame) -> DataFrame:
@@ -58,11 +58,12 @@ def linked_replies(messages: DataFrame) -> DataFrame:
 
     ``messages`` has thread (where quotes are looked up, such as a mailing list or channel),
     sent (a whole number that orders its messages) and text.  The parent is the message that
-    most lines quoted at the lowest level lead to, and the latest of equals.
+    most text quoted at the lowest level leads to, and the latest of equals: a long line tells
+    more than a common short one.
     """
-    lines = quoted_lines(messages, ["thread", "sent"]).select("thread", "sent", "hash", "level").distinct()
+    lines = quoted_lines(messages, ["thread", "sent"]).select("thread", "sent", "hash", "level", F.length("normal").alias("size")).distinct()
     found = latest_writers(stored(lines, "quoted-lines")).where("writer IS NOT NULL")
-    votes = found.groupBy("thread", "sent", "level", "writer").agg(F.count("*").alias("votes"))
+    votes = found.groupBy("thread", "sent", "level", "writer").agg(F.sum("size").alias("votes"))
     best = votes.groupBy("thread", "sent").agg(F.max(F.struct(-F.col("level"), "votes", "writer")).alias("best"))
     parents = best.select("thread", "sent", F.col("best.writer").alias("parent"))
     return messages.select("thread", "sent").distinct().join(parents, ["thread", "sent"], "left")
@@ -89,11 +90,12 @@ def unquoted_conversations(messages: DataFrame) -> DataFrame:
     """Messages (thread, sent, role, text) as conversations in reply order, without their quotes.
 
     A conversation is named by thread and first; its messages are in order by depth, then sent.
-    Repeated rows stay apart, and a message that is all quotes has an empty text.  A null thread
-    or place can't be linked: its message is a conversation of its own.
+    Repeated rows stay apart, and a reply that is all quotes has an empty text.  A message whose
+    quotes lead nowhere keeps them: nothing else has that text, and it may be code.  A null
+    thread or place can't be linked: its message is a conversation of its own.
     """
-    placed = messages.select("thread", "sent", "role", own_text(F.col("text")).alias("text"))
     chains = reply_chains(linked_replies(messages))
-    return (placed.join(chains, ["thread", "sent"], "left")
-            .select("thread", F.coalesce("first", "sent").alias("first"), F.coalesce("depth", F.lit(0)).alias("depth"),
-                    "sent", "role", "text"))
+    depth = F.coalesce("depth", F.lit(0))
+    text = F.when(depth > 0, own_text(F.col("text"))).otherwise(F.coalesce("text", F.lit("")))
+    return (messages.select("thread", "sent", "role", "text").join(chains, ["thread", "sent"], "left")
+            .select("thread", F.coalesce("first", "sent").alias("first"), depth.alias("depth"), "sent", "role", text.alias("text")))

@@ -257,9 +257,8 @@ def refresh_daily_range(spark: SparkSession, tables_dir: str, refresh: Period |
                         store_root: str | None = None, data_range: Period = DATA_RANGE) -> DataFrame:
     """Recompute the seven daily tables for ``refresh`` days and replace only those days.
 
-    The new version of each table is its stored rows outside the range plus the
-    recomputed rows inside it, written atomically, so a rerun after a stop gives
-    the same tables.  Returns the row count of each refreshed day that has rows.
+    Only the days of the range are written, atomically for each table, so a rerun after a
+    stop gives the same tables.  Returns the row count of each refreshed day that has rows.
     """
     if refresh is None:
         refresh = Period(data_range.end - dt.timedelta(days=7), data_range.end)
@@ -269,9 +268,8 @@ def refresh_daily_range(spark: SparkSession, tables_dir: str, refresh: Period |
     counts = []
     for rollup in ROLLUPS:
         schema = TABLE_SCHEMAS[rollup.name]
-        kept = store.read(rollup.name, schema).filter(~in_range)
         fresh = as_daily_table(rollup.build(tables, refresh), rollup)
-        stored = store.replace(rollup.name, kept.unionByName(fresh), schema)
+        stored = store.replace_days(rollup.name, fresh, refresh.start, refresh.end, schema)
         counts.append(
             stored.filter(in_range).groupBy("log_dt").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(rollup.name).alias("table_name"), "log_dt", "rows")

@@ -4,17 +4,23 @@ Each table lives under ``{root}/{name}/`` as numbered versions ``v00001``,
 ``v00002``, ... .  A version counts only once Spark's job commit has written its
 ``_SUCCESS`` marker, so a write that stops half way is never read: readers see
 the previous committed version, and the next write simply takes a new number.
+A version can also hold some days only, which its name tells: ``v00003_2019-12-25_2020-01-01``.
+Such days take the place of those before, and the files of all other days stay as they are.
 Nothing is deleted, so a replace never destroys data that a concurrent reader or
 an earlier run still needs; pruning old versions is left to the owner of the folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{5,})$")
+_VERSION = re.compile(r"^v(\d{5,})(?:_([\d-]{10})_([\d-]{10}))?$")
+MOST_DAY_VERSIONS = 30  # after so many, a table is written as a whole again
 
 
 class FileSystemClient:
@@ -51,35 +57,38 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
-        found = []
-        for child in self.fs.children(self.table_dir(name)):
-            m = _VERSION.match(child)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def committed_versions(self, name: str) -> list[int]:
-        return [v for v in self._versions(name) if self.fs.exists(f"{self._version_dir(name, v)}/_SUCCESS")]
-
-    def _version_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:05d}"
-
-    def current_path(self, name: str) -> str | None:
-        committed = self.committed_versions(name)
-        return self._version_dir(name, committed[-1]) if committed else None
+    def _versions(self, name: str) -> list[tuple[int, str, str | None, str | None]]:
+        """Number, folder and, for a version of some days, the first of them and the first after them."""
+        found = [(_VERSION.match(child), child) for child in self.fs.children(self.table_dir(name))]
+        return sorted((int(m[1]), child, m[2], m[3]) for m, child in found if m)
+
+    def _current(self, name: str) -> list[tuple[int, str, str | None, str | None]]:
+        """The last whole committed version and those of single days after it, newest first."""
+        current = []
+        for version in reversed(self._versions(name)):
+            if self.fs.exists(f"{self.table_dir(name)}/{version[1]}/_SUCCESS"):
+                current.append(version)
+                if version[2] is None:
+                    return current
+        return []
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self._current(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        current = self._current(name)
+        if not current:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        parts, replaced = [], F.lit(False)
+        for _, folder, start, end in current:
+            rows = reader.parquet(f"{self.table_dir(name)}/{folder}")
+            parts.append(rows.where(~replaced) if parts else rows)
+            if start:
+                replaced = replaced | (F.col("log_dt") >= F.lit(start).cast("date")) & (F.col("log_dt") < F.lit(end).cast("date"))
+        return reduce(DataFrame.unionByName, parts)
 
     def create_if_absent(self, name: str, schema: str) -> None:
         """An empty typed table, unless a committed version already exists."""
@@ -94,15 +103,21 @@ class TableStore:
         self._write(name, df, partition_by)
         return self.read(name, schema)
 
-    def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    def replace_days(self, name: str, df: DataFrame, start: dt.date, end: dt.date, schema: str) -> DataFrame:
+        """Make ``df`` the rows with ``log_dt`` from ``start`` to before ``end``; returns the stored table."""
+        if len(self._current(name)) > MOST_DAY_VERSIONS:
+            inside = (F.col("log_dt") >= F.lit(start)) & (F.col("log_dt") < F.lit(end))
+            return self.replace(name, self.read(name, schema).where(~inside).unionByName(conform(df, schema)), schema)
+        self._write(name, conform(df, schema), days=f"_{start}_{end}")
+        return self.read(name, schema)
+
+    def _write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), days: str = "") -> None:
         existing = self._versions(name)
-        version = (existing[-1] + 1) if existing else 1
-        path = self._version_dir(name, version)
+        version = existing[-1][0] + 1 if existing else 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
+        writer.parquet(f"{self.table_dir(name)}/v{version:05d}{days}")
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:

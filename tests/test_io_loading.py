@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from churnkit.plans import daily_jobs as dj
 from churnkit.plans import loading as ld
 from churnkit.sources.delimited import read_delimited, write_delimited
+from churnkit.sources import store as store_module
 from churnkit.sources.store import TableStore
+from churnkit.sources.warehouse import RAW_SCHEMAS
 
 from conftest import assert_same_rows, duck_rows
 
@@ -92,6 +95,27 @@ def test_refresh_replaces_only_the_range(spark, sf001, scratch):
     assert sum(r["rows"] for r in counts if r["table_name"] == "logins") == want[0][0]
 
 
+def test_refresh_shows_late_rows_of_the_range_only(spark, sf001, scratch, monkeypatch):
+    """Two complaints, made up here, arrive after the load: one inside the range and one before it."""
+    tables, root = f"{scratch}/tables", f"{scratch}/store"
+    for name in RAW_SCHEMAS:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    ld.load_churn_tables(spark, tables, root)
+    store, schema = TableStore(spark, root), ld.TABLE_SCHEMAS["reports"]
+    before = set(map(tuple, store.read("reports", schema).collect()))
+    old = {path: os.path.getmtime(path) for path in glob.glob(f"{root}/reports/**/*.parquet", recursive=True)}
+    days = [dt.datetime(2019, 12, 26, 9), dt.datetime(2019, 12, 20, 9)]
+    late = [(10**15 + k, 5, 6, None, "spam", day, None) for k, day in enumerate(days)]
+    spark.createDataFrame(late, RAW_SCHEMAS["complaints"]).write.mode("append").parquet(f"{tables}/complaints.parquet")
+    refresh = ld.Period(dt.date(2019, 12, 25), dt.date(2020, 1, 1))
+    for _ in range(2):  # the second time the table is written as a whole
+        ld.refresh_daily_range(spark, tables, refresh, root).collect()
+        assert set(map(tuple, store.read("reports", schema).collect())) - before == {(dt.date(2019, 12, 26), "5", 1)}
+        assert before <= set(map(tuple, store.read("reports", schema).collect()))
+        assert {path: os.path.getmtime(path) for path in old} == old
+        monkeypatch.setattr(store_module, "MOST_DAY_VERSIONS", 0)
+
+
 def test_single_tables_replace_and_return_stored_rows(spark, sf001, scratch):
     for _ in range(2):
         rows = ld.load_payments(spark, sf001, f"{scratch}/store")

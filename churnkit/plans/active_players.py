@@ -16,6 +16,7 @@ from churnkit.params import CHURN_THRESHOLD, Period
 from churnkit.plans.loading import open_store
 from churnkit.plans.matrix import build_matrix, matrix_feature_names
 from churnkit.plans.validation import model_and_holdout
+from churnkit.session import ensure_checkpoint_dir
 from churnkit.sources.delimited import write_delimited
 from churnkit.sources.warehouse import Warehouse
 
@@ -61,6 +62,7 @@ def active_players(tables: WarehouseAsOf, days: int = ACTIVE_DAYS) -> DataFrame:
 
 def active_matrix(tables: WarehouseAsOf, days: int = ACTIVE_DAYS) -> DataFrame:
     """The wide feature matrix of the active players, with login_last_dt."""
+    ensure_checkpoint_dir(tables.spark)
     players = active_players(tables, days).checkpoint()
     period = Period(tables.day - dt.timedelta(days=days), tables.day)
     matrix = build_matrix(tables, period, sample=players, label=False, as_of=tables.day)

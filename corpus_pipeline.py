@@ -25,14 +25,14 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; a null text has no words, so it doesn't."""
     measures = quality_measures(language_references(docs))
     verdict = "_".join(["verdict", *docs.columns])  # no input column has this name
     return docs.withColumn(verdict, measures("text", "lang")).where(F.col(verdict).kept).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document, by doc_id, of each group of near duplicates."""
+    """The first document, by doc_id, of each group of near duplicates.  Rows that share a doc_id stay or go together."""
     groups = near_duplicates(docs, Similarity(width=2))
     return _without(docs, groups.where("doc_id <> component_id"))
 

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 from churnkit.plans import active_players as ap
-from churnkit.session import ensure_checkpoint_dir
 from conftest import RAW_TABLES, as_multiset, duck_rows
 from pyspark.sql import functions as F
 
@@ -31,7 +30,6 @@ def test_active_players_equal_their_sql(spark, sf001):
 
 def test_later_rows_change_nothing(spark, sf001, scratch):
     """Every table gets copies of its rows, dated half a year later and with other values."""
-    ensure_checkpoint_dir(spark)
     now = ap.WarehouseAsOf(spark, sf001, ap.TODAY)
     paths = {}
     for name in (t for t in RAW_TABLES if not t.startswith("export_")):

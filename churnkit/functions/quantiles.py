@@ -1,9 +1,9 @@
 """Exact and approximate medians that never gather a whole column in one task.
 
-``exact_medians`` brackets the middle ranks with an approximate-percentile sketch,
-then counts, in one distributed pass, the rows below the bracket and the distinct
-values inside it.  Only the bracket (a small fraction of the values, set by the
-sketch accuracy) reaches the driver, where the two middle ranks are read off.
+``exact_medians`` encloses each middle rank between values that an approximate-percentile
+sketch names, and counts the rows below them in a distributed pass.  Each pass keeps a small
+share of the rows before it (four times the sketch's error), until a named value has the very
+rank.  Only these values and their counts reach the driver, however many rows there are.
 """
 
 from __future__ import annotations
@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BELOW = "below"
-_INSIDE = "inside"
-_ABOVE = "above"
-
 
 def _long(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     entries = [F.struct(F.lit(name).alias("name"), col.cast("double").alias("value")) for name, col in columns.items()]
@@ -42,73 +38,45 @@ def exact_medians(df: DataFrame, columns: dict[str, Column], accuracy: int = 100
     """
     if not columns:
         return {}
-    long = _long(df, columns).cache()
+    as_double = {name: col.cast("double") for name, col in columns.items()}
+    rows = df.select(*[F.when(~F.isnan(v), v).alias(f"c{k}") for k, v in enumerate(as_double.values())]).cache()
     try:
-        delta = 2.0 / accuracy
-        sketch = long.groupBy("name").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("value", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("b"),
-        ).collect()
-        brackets = {r["name"]: (r["n"], r["b"][0], r["b"][1]) for r in sketch}
-        result = {name: None for name in columns}
-        pending = dict(brackets)
-        for attempt in range(2):
-            if not pending:
-                break
-            bounds = long.sparkSession.createDataFrame(
-                [(name, float(lo), float(hi)) for name, (_, lo, hi) in pending.items()],
-                "name string, lo double, hi double",
-            )
-            side = (
-                F.when(F.col("value") < F.col("lo"), F.lit(_BELOW))
-                .when(F.col("value") > F.col("hi"), F.lit(_ABOVE))
-                .otherwise(F.lit(_INSIDE))
-            )
-            counted = (
-                long.join(F.broadcast(bounds), "name")
-                .withColumn("side", side)
-                .groupBy("name", "side", F.when(F.col("side") == _INSIDE, F.col("value")).alias("v"))
-                .agg(F.count(F.lit(1)).alias("c"))
-                .collect()
-            )
-            per_name: dict[str, dict] = {}
-            for r in counted:
-                entry = per_name.setdefault(r["name"], {"below": 0, "inside": []})
-                if r["side"] == _BELOW:
-                    entry["below"] = r["c"]
-                elif r["side"] == _INSIDE:
-                    entry["inside"].append((r["v"], r["c"]))
-            retry = {}
-            for name, (n, lo, hi) in pending.items():
-                entry = per_name.get(name, {"below": 0, "inside": []})
-                ranks = ((n - 1) // 2, n // 2)
-                values = _values_at_ranks(entry["below"], sorted(entry["inside"]), ranks)
-                if values is None:
-                    retry[name] = (n, float("-inf"), float("inf"))
-                else:
-                    v1, v2 = values
-                    result[name] = v1 if ranks[0] == ranks[1] else (v1 + v2) / 2.0
-            pending = retry
-        return result
+        sizes = rows.agg(*[F.count(c).alias(c) for c in rows.columns]).first()
+        middle = {c: ((sizes[c] - 1) // 2, sizes[c] // 2) for c in rows.columns if sizes[c]}
+        found = _values_at_ranks(rows, {(c, rank): sizes[c] for c, ranks in middle.items() for rank in ranks}, accuracy)
     finally:
-        long.unpersist()
+        rows.unpersist()
+    return {name: sum(found[c, rank] for rank in middle[c]) / 2 if c in middle else None
+            for name, c in zip(columns, rows.columns, strict=True)}
 
 
-def _values_at_ranks(below: int, inside: list[tuple[float, int]], ranks: tuple[int, int]):
-    """Values at two 0-based ranks, given the count below the bracket and its sorted (value, count)."""
-    if below > ranks[0]:
-        return None
-    found = []
-    position = below
-    targets = list(ranks)
-    for value, count in inside:
-        upper = position + count
-        while targets and targets[0] < upper:
-            found.append(value)
-            targets.pop(0)
-        position = upper
-        if not targets:
-            break
-    if targets:
-        return None
-    return found[0], found[1]
+def _values_at_ranks(rows: DataFrame, sizes: dict[tuple[str, int], int], accuracy: int) -> dict[tuple[str, int], float]:
+    """The value of each (column, 0-based rank), given the number of values in the column."""
+    found = {}
+    # Each rank's value lies strictly between two bounds: the lower one, the upper one, rows up to the lower, rows between.
+    ranges = {target: (None, None, 0, n) for target, n in sizes.items()}
+    while ranges:
+        sketches = []
+        for (c, rank), (low, high, before, inside) in ranges.items():
+            within = F.lit(True) if low is None else F.col(c) > low
+            within = within if high is None else within & (F.col(c) < high)
+            share = (rank - before + 0.5) / inside
+            shares = [min(max(share + step / accuracy, 0.0), 1.0) for step in (-2, 0, 2)]
+            sketches.append(F.percentile_approx(F.when(within, F.col(c)), shares, accuracy))
+        cuts = dict(zip(ranges, rows.agg(*sketches).first(), strict=True))
+        counts = rows.agg(*[F.array(*[n for cut in cuts[c, rank] for n in (F.count_if(F.col(c) < cut), F.count_if(F.col(c) <= cut))])
+                            for c, rank in ranges]).first()
+        narrower = {}
+        for (target, (low, high, before, inside)), own in zip(ranges.items(), counts, strict=True):
+            after = before + inside
+            for cut, less, up_to in zip(cuts[target], own[::2], own[1::2], strict=True):
+                if less <= target[1] < up_to:
+                    found[target] = cut
+                elif up_to <= target[1] and up_to > before:
+                    low, before = cut, up_to
+                elif less > target[1] and less < after:
+                    high, after = cut, less
+            if target not in found:
+                narrower[target] = (low, high, before, after - before)
+        ranges = narrower
+    return found

@@ -67,6 +67,22 @@ def reported_players(complaints: DataFrame) -> DataFrame:
     )
 
 
+def shared_with_reported(part: DataFrame, reported_part: DataFrame) -> DataFrame:
+    """The rows of ``part`` whose match has a reported participant other than the row's own player.
+
+    ``reported_part`` has match_id and user_id of the reported participants.  No pairs of
+    participants are formed: two or more distinct ones are there exactly when the smallest and
+    the largest id differ.
+    """
+    per_match = reported_part.groupBy("match_id").agg(
+        F.min("user_id").alias("_min_rep"), F.max("user_id").alias("_max_rep"))
+    return (
+        part.join(per_match, "match_id", "inner")
+        .filter((F.col("_min_rep") != F.col("_max_rep")) | (F.col("_min_rep") != F.col("user_id")))
+        .drop("_min_rep", "_max_rep")
+    )
+
+
 def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period = DATA_RANGE,
                   players: DataFrame | None = None) -> DataFrame:
     """Matches per player and day shared with another participant whom others reported.
@@ -83,13 +99,7 @@ def daily_abusers(match_players: DataFrame, complaints: DataFrame, days: Period
     reported_part = (match_players.select("match_id", "user_id")
                      .join(reported_players(complaints), "user_id", "left_semi")
                      .join(part.select("match_id"), "match_id", "left_semi"))
-    per_match = reported_part.groupBy("match_id").agg(
-        F.min("user_id").alias("_min_rep"), F.max("user_id").alias("_max_rep"))
-    # Two or more distinct reported participants exactly when the smallest and largest differ.
-    counted = (
-        part.join(per_match, "match_id", "inner")
-        .filter((F.col("_min_rep") != F.col("_max_rep")) | (F.col("_min_rep") != F.col("user_id")))
-    )
+    counted = shared_with_reported(part, reported_part)
     return counted.groupBy("log_dt", "user_id").agg(F.count(F.lit(1)).cast("int").alias("sess_with_abusers_amt"))
 
 

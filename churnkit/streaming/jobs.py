@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnkit.params import DATA_RANGE, TRAIN_PERIOD, Period
 from churnkit.plans.loading import open_store
 from churnkit.sources.warehouse import Warehouse
+from churnkit.streaming.absences import ABSENT_DAYS, run_absence_stream
 from churnkit.streaming.cohort import run_cohort_stream
 from churnkit.streaming.replay import file_groups, stream_path
 from churnkit.streaming.rollups import (
@@ -103,3 +104,13 @@ def stream_cohort_labels(spark: SparkSession, tables_dir: str, run_dir: str | No
     for names in file_groups(warehouse, table, files_per_batch):
         labels = run_cohort_stream(spark, stream_path(warehouse, table), warehouse.accounts(), f"{run}/state", period, names, files_per_batch)
     return labels
+
+
+def stream_player_absences(spark: SparkSession, tables_dir: str, run_dir: str | None = None, files_per_batch: int = 1000,
+                           days: int = ABSENT_DAYS) -> DataFrame:
+    """Players' absences of more than ``days``, kept current while client_sessions streams in."""
+    run = _run_dir(spark, tables_dir, "player_absences", run_dir)
+    warehouse, table = Warehouse(spark, tables_dir), "client_sessions"
+    for names in file_groups(warehouse, table, files_per_batch):
+        found = run_absence_stream(spark, stream_path(warehouse, table), f"{run}/state", days, names, files_per_batch)
+    return found

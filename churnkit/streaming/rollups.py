@@ -9,10 +9,9 @@ store is checkpointed with the offsets, so a restart resumes without counting a
 row twice.  A stream keeps the number of state partitions that the session's
 ``spark.sql.shuffle.partitions`` names at its first start.
 
-The abusers rollup joins two streams: participations meet the reported players
-(in either arrival order) in a stream-stream join, the reported participations
-meet the match's other participants in a second join, and each newly counted
-(match, player, day) is stored once.
+The abusers rollup reads two streams, which arrive in either order.  Participations and
+reported players are stored, and each batch recounts the matches that it touches by the
+batch operator's rule: no pairs of participants, and no player's rows in one state partition.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from churnkit.operators.rollups import (
     daily_reports,
     daily_sessions,
     daily_shop,
+    shared_with_reported,
 )
 from churnkit.params import DATA_RANGE, TECHNICAL_END_REASONS, Period
 from churnkit.sources.warehouse import RAW_SCHEMAS
@@ -106,24 +106,37 @@ def run_rollup_stream(spark: SparkSession, name: str, source_dir: str, state_dir
     return sink.latest(DAILY_KEYS)
 
 
-ABUSER_ROWS_SCHEMA = "match_id bigint, user_id bigint, log_dt date"
+PARTICIPATIONS = "match_id bigint, user_id bigint, log_dt date"
 
 
-def counted_matches_stream(matches: DataFrame, complaints: DataFrame) -> DataFrame:
-    """(match, player, day) rows counted as shared with another, reported participant, each emitted once."""
-    part = matches.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).dropDuplicates(
-        ["match_id", "user_id", "log_dt"])
-    reported = (
-        complaints.filter(F.col("reporter_id") != F.col("reported_id"))
-        .select(F.col("reported_id").alias("rep_id")).dropDuplicates(["rep_id"])
-    )
-    rep_part = part.join(reported, part["user_id"] == reported["rep_id"], "inner").select(
-        F.col("match_id").alias("rep_match"), "rep_id").dropDuplicates(["rep_match", "rep_id"])
-    other = part.select(F.col("match_id").alias("m"), F.col("user_id").alias("u"), F.col("log_dt").alias("d"))
-    counted = other.join(rep_part, (other["m"] == rep_part["rep_match"]) & (other["u"] != rep_part["rep_id"]),
-                         "inner")
-    return counted.select(F.col("m").alias("match_id"), F.col("u").alias("user_id"),
-                          F.col("d").alias("log_dt")).dropDuplicates(["match_id", "user_id", "log_dt"])
+class SharedMatches:
+    """Matches shared with reported players, kept from stored participations and reported players.
+
+    A batch recounts only the matches that it touches: those with new participants, and those
+    of players who are reported for the first time.  What is counted once stays counted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.participations = ChangelogSink(spark, f"{root}/participations", PARTICIPATIONS)
+        self.reported = ChangelogSink(spark, f"{root}/reported", "user_id bigint")
+        self.counted = ChangelogSink(spark, f"{root}/changes", PARTICIPATIONS)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` callback for rows of match_id, user_id and log_dt; a reported player has no match_id."""
+        self.participations.write(batch.where("match_id IS NOT NULL").distinct(), batch_id)
+        self.reported.write(batch.where("match_id IS NULL").select("user_id").distinct(), batch_id)
+        part = self.participations.rows()
+        reported = self.reported.rows().groupBy("user_id").agg(F.min("_batch").alias("since"))
+        first_reported = reported.where(F.col("since") == batch_id)
+        touched = (part.where(F.col("_batch") == batch_id).select("match_id")
+                   .union(part.join(first_reported, "user_id", "left_semi").select("match_id")).distinct())
+        own = part.join(touched, "match_id", "left_semi").select("match_id", "user_id", "log_dt").distinct()
+        self.counted.write(shared_with_reported(own, own.join(reported, "user_id", "left_semi")), batch_id)
+
+    def daily(self, days: Period) -> DataFrame:
+        rows = self.counted.rows().filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
+        shared = rows.select("match_id", "user_id", "log_dt").distinct()
+        return shared.groupBy("log_dt", "user_id").agg(F.count(F.lit(1)).cast("int").alias("sess_with_abusers_amt"))
 
 
 def run_abusers_stream(spark: SparkSession, matches_dir: str, complaints_dir: str, state_dir: str,
@@ -132,21 +145,19 @@ def run_abusers_stream(spark: SparkSession, matches_dir: str, complaints_dir: st
     """Consume both streams and return the current daily abusers table."""
     matches = read_stream(spark, matches_dir, "match_players", max_files_per_trigger, matches_glob)
     complaints = read_stream(spark, complaints_dir, "complaints", max_files_per_trigger, complaints_glob)
-    sink = ChangelogSink(spark, f"{state_dir}/changes", ABUSER_ROWS_SCHEMA)
+    reported = complaints.filter(F.col("reporter_id") != F.col("reported_id"))
+    rows = matches.select("match_id", "user_id", F.to_date("start_ts").alias("log_dt")).union(
+        reported.select(F.lit(None).cast("bigint"), "reported_id", F.lit(None).cast("date")))
+    shared = SharedMatches(spark, state_dir)
     query = (
-        counted_matches_stream(matches, complaints).writeStream.outputMode("append")
-        .foreachBatch(sink.write)
+        rows.writeStream
+        .foreachBatch(shared.write)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    rows = sink.rows().filter((F.col("log_dt") >= F.lit(days.start)) & (F.col("log_dt") < F.lit(days.end)))
-    daily = rows.groupBy("log_dt", "user_id").agg(
-        F.countDistinct("match_id").cast("int").alias("sess_with_abusers_amt"))
-    return as_daily_table(daily, ROLLUP_BY_NAME["abusers"])
+    return as_daily_table(shared.daily(days), ROLLUP_BY_NAME["abusers"])
 
 
 def late_cutoff_logins(stream: DataFrame, cutoff: str = "2 days", days: Period = DATA_RANGE,

@@ -1,6 +1,7 @@
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnkit.functions.quantiles import approx_medians, exact_medians
@@ -69,6 +70,15 @@ def test_exact_median_matches_python(spark):
     assert even["a"] == 3.0
 
 
+@pytest.mark.parametrize("values", [
+    [1.0] * 500 + [2.0] * 500, [1.0] * 501 + [2.0] * 500, [k % 7 + k / 1000 for k in range(5000)],
+    [float("-inf"), -0.0, 0.0, float("inf")], [3.5], [2.0**k for k in range(-600, 600)],
+])
+def test_exact_median_narrows_coarse_sketches(spark, values):
+    rows = spark.createDataFrame([(v,) for v in values], "a double").repartition(5)
+    assert exact_medians(rows, {"a": F.col("a")}, accuracy=5)["a"] == statistics.median(values)
+
+
 def test_approx_median_rank_within_tolerance(spark):
     values = list(range(10000))
     df = spark.createDataFrame([(float(v),) for v in values], "a double")

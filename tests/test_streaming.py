@@ -8,6 +8,7 @@ from churnkit.operators import rollups as ro
 from churnkit.operators.cohort import cohort_labels
 from churnkit.sources.warehouse import RAW_SCHEMAS
 from churnkit.streaming import jobs as sj
+from churnkit.streaming.absences import PLAYER_ABSENCES_SQL, run_absence_stream
 from churnkit.streaming.cohort import run_cohort_stream
 from churnkit.streaming.rollups import run_abusers_stream, run_rollup_stream
 from churnkit.plans import daily_jobs as dj
@@ -139,3 +140,43 @@ def test_cohort_labels_are_withdrawn_and_survive_a_restart(spark, sf001, scratch
     want = cohort_labels(accounts.drop("login_last_ts").join(last, "user_id")).withColumn("user_id", F.col("user_id").cast("string"))
     assert sorted(map(tuple, found.select("user_id", "is_churned", "login_last_dt").collect())) == sorted(map(tuple, want.collect()))
     assert before - {r.user_id for r in found.where("is_churned = 1").collect()}  # came back, so the label is gone
+
+
+def test_absences_change_with_late_logins_and_survive_a_restart(spark, sf0001, scratch):
+    """Later sessions arrive first, some twice, and the stream stops half way."""
+    assert_same_rows(sj.stream_player_absences(spark, sf0001), PLAYER_ABSENCES_SQL, sf0001)
+    sessions = spark.read.schema(RAW_SCHEMAS["client_sessions"]).parquet(os.path.join(sf0001, "client_sessions.parquet"))
+    source, state = os.path.join(scratch, "sessions"), os.path.join(scratch, "state")
+    first = (F.xxhash64("session_id") % 3 == 0) | (F.col("login_ts") >= F.lit(dt.datetime(2019, 11, 1)))
+    again = F.xxhash64("session_id") % 5 == 0
+    sessions.where(first).repartition(2, "session_id").write.parquet(f"{source}/arrival=0")
+    before = set(map(tuple, run_absence_stream(spark, source, state).collect()))
+    sessions.where(~first | again).repartition(2, "session_id").write.parquet(f"{source}/arrival=1")
+    found = run_absence_stream(spark, source, state)
+    assert_same_rows(found, PLAYER_ABSENCES_SQL, sf0001)
+    assert before - set(map(tuple, found.collect()))  # refuted by sessions that came late
+
+
+def test_absence_is_longer_than_thirty_days(spark, scratch):
+    source = os.path.join(scratch, "s")
+    logins = [(1, D(2019, 6, 1)), (1, D(2019, 7, 1)), (2, D(2019, 6, 1)), (2, D(2019, 7, 2)), (3, D(2019, 6, 1))]
+    land(spark, source, [[(k, user, dt.datetime.combine(day, dt.time(12)), None, "quit", None, dt.datetime.combine(day, dt.time(12)))]
+                         for k, (user, day) in enumerate(logins)], "client_sessions")
+    found = run_absence_stream(spark, source, os.path.join(scratch, "state"))
+    assert sorted(map(tuple, found.collect())) == [("2", D(2019, 6, 1), D(2019, 7, 2)), ("3", D(2019, 6, 1), None)]
+
+
+def test_abusers_stream_with_a_player_in_every_match_and_a_restart(spark, scratch):
+    """Player 0 watches every match and is reported only after the restart."""
+    matches, complaints, state = (os.path.join(scratch, name) for name in ("m", "c", "state"))
+    rows = [match_row(m, p, D(2019, 6, 1 + m % 5)) for m in range(40) for p in (0, m % 7 + 1, m % 3 + 10)]
+    land(spark, matches, [rows[60:], rows[:70]], "match_players")
+    land(spark, complaints, [[complaint(1, 99, 3, D(2019, 6, 1))]], "complaints")
+    run_abusers_stream(spark, matches, complaints, state)
+    land(spark, os.path.join(complaints, "late"), [[complaint(2, 99, 0, D(2019, 6, 9))]], "complaints")
+    found = run_abusers_stream(spark, matches, complaints, state)
+    read = {name: spark.read.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(path)
+            for name, path in (("match_players", matches), ("complaints", complaints))}
+    want = ro.daily_abusers(read["match_players"], read["complaints"])
+    assert {(r.log_dt, r.user_id): r.sess_with_abusers_amt for r in found.collect()} == {
+        (r.log_dt, str(r.user_id)): r.sess_with_abusers_amt for r in want.collect()}

@@ -98,6 +98,18 @@ def _without(texts: pd.Series, starts: pd.Series, copies: pd.Series, width: int)
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
 
+def _of_windows(rows: DataFrame, found: DataFrame, n_rows: int) -> DataFrame:
+    """Rows whose window is in ``found`` (window, n: its number of rows), with found's other columns.
+
+    A window that holds over a thousandth of all rows would make one task long.  Under a thousand
+    are so common, so these are broadcast and their rows stay where they are.
+    """
+    common = F.col("n") * 1000 > n_rows
+    hot = F.broadcast(found.where(common).drop("n"))
+    others = rows.join(hot.select("window"), "window", "left_anti").join(found.where(~common).drop("n"), "window")
+    return rows.join(hot, "window").unionByName(others)
+
+
 def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     """Remove each word inside a passage of ``width`` words that also starts in a document with a smaller doc_id.
 
@@ -117,8 +129,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
         windows = searched.select(columns).mapInPandas(
             lambda frames, length=length, before=before: _sampled(frames, length, before, width), "window long, short long")
         windows = stored(windows.distinct(), "short-windows")
-        repeated = windows.groupBy("window").agg(F.min("short").alias("low"), F.max("short").alias("high")).where("low < high")
-        repeated = (windows.join(repeated.select("window"), "window").groupBy("short")
+        repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+        repeated = (_of_windows(windows, stored(repeated, "repeated-windows"), windows.count()).groupBy("short")
                     .agg(F.collect_list("window").alias("repeated")))
         if not before:
             repeated = repeated.join(firsts, "short").select("class", F.col("first").alias("doc_id"), "repeated")
@@ -128,9 +140,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
         searched, before = stored(searched, "candidate-texts"), length
     windows = stored(searched.select("doc_id", "short", "text", *(["repeated"] if before else [])).mapInPandas(
         lambda frames: _full(frames, before, width), "window long, doc_id long, short long, start int"), "full-windows")
-    earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                .where("low < high").select("window", "low"))
-    repeats = (windows.join(earliest, "window").where("doc_id > low")
+    earliest = (windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+                .where("low < high").select("window", "low", "n"))
+    repeats = (_of_windows(windows, stored(earliest, "earliest-windows"), windows.count()).where("doc_id > low")
                .groupBy(F.col("doc_id").alias("first"), "short").agg(F.collect_list("start").alias("starts")))
     info = stored(firsts.join(repeats, ["first", "short"], "left").select("class", "first", "starts"), "repeated-passages")
 

@@ -107,7 +107,7 @@ def _sketches(frames: Iterator[pd.DataFrame], near: Similarity) -> Iterator[pd.D
         sets = shingle_sets(frame.text, near)
         own = [k for k, s in enumerate(sets) if len(s) and hashlib.md5(s.tobytes()).digest() == frame["class"][k]]
         yield pd.DataFrame({"node": frame.node[own], "heads": frame["heads"][own], "signature": [s.tobytes() for s in signatures([sets[k] for k in own], near)],
-                            "shingles": [pack_set(sets[k]) for k in own]})
+                            "shingles": [pack_set(sets[k]) for k in own]}).assign(size=lambda rows: rows.shingles.map(len))
 
 
 def fewest_matches(near: Similarity) -> list[tuple[int, int]]:
@@ -187,13 +187,16 @@ def _block_links(frames: Iterator[pd.DataFrame], near: Similarity, verify: bool)
             yield pd.DataFrame(list(links.values()) if verify else [(row.band, node) for node in likely], columns=["a", "b"])
 
 
-def _compared(members: DataFrame, sketches: DataFrame, near: Similarity, verify: bool, block: int = 256) -> DataFrame:
-    """Compare members of a band that have different roots (members: number and key of the band, node, root).
+def _compared(members: DataFrame, sketches: DataFrame, near: Similarity, verify: bool, block: int = 256, unit: int = 32768) -> DataFrame:
+    """Compare members of a band that have different roots (members: number and key of the band, node, root, size).
+
+    Where full sets are moved, each ``unit`` bytes of one count as a member more, so blocks of long texts stay small.
 
     A component with over ``block`` members in a band is cut into blocks of its own, which
     aren't compared with one another; the members of all smaller ones are mixed in blocks.
     """
-    own = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    weight = F.expr(f"1 + size div {unit}") if verify else F.lit(1)
+    own = members.groupBy("band", "root").agg(F.sum(weight).alias("n"))
     own = own.withColumn("part", F.when(F.col("n") > block, F.col("root")).otherwise(-1))
     parts = own.groupBy("band", "part").agg(F.sum("n").alias("n"))
     dealt = (members.join(own.select("band", "root", "part"), ["band", "root"]).join(parts, ["band", "part"])
@@ -215,7 +218,7 @@ def _links_apart(members: DataFrame, sketches: DataFrame, near: Similarity) -> D
     Signatures alone are compared first; full sets then move for the members of likely pairs.
     """
     bands = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    members = stored(members.join(bands, "band"), "open-bands")
+    members = stored(members.join(bands, "band").join(sketches.select("node", "size"), "node"), "open-bands")
     likely = _compared(members, sketches, near, verify=False).toDF("band", "node").distinct()
     return _compared(stored(members.join(likely, ["band", "node"]), "likely-members"), sketches, near, verify=True)
 
@@ -239,7 +242,7 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
     wanted = classes.join(heads, "node").select("node", "heads", "class", F.col("first_doc").alias("doc_id"))
     sketches = stored(rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id)).select("node", "heads", "class", "text")
                       .mapInPandas(lambda frames: _sketches(frames, near),
-                                   "node long, heads array<bigint>, signature binary, shingles binary"), "sketches")
+                                   "node long, heads array<bigint>, signature binary, shingles binary, size long"), "sketches")
     links = _head_links(sketches, near)
     roots = connected_components(links)
     placed = members.join(roots, "node", "left").select("number", "band", "node", F.coalesce("root", "node").alias("root"))

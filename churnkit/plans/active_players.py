@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import midnight
+from churnkit.functions.quantiles import exact_medians
 from churnkit.operators import cleaning as cl
 from churnkit.operators.cohort import daily_max_level, game_accounts, spend_to_anchor
-from churnkit.operators.model import churn_predictions
-from churnkit.params import CHURN_THRESHOLD, Period
+from churnkit.operators.model import churn_predictions, churn_probability
+from churnkit.params import CHURN_THRESHOLD, MODEL_FEATURES, Period
 from churnkit.plans.loading import open_store
 from churnkit.plans.matrix import build_matrix, matrix_feature_names
 from churnkit.plans.validation import model_and_holdout
@@ -69,6 +71,12 @@ def active_matrix(tables: WarehouseAsOf, days: int = ACTIVE_DAYS) -> DataFrame:
     return matrix.join(players.select("user_id", "login_last_dt"), "user_id")
 
 
+def clean_active_players(spark: SparkSession, tables_dir: str, day: dt.date = TODAY) -> DataFrame:
+    """The cleaned features of every active player as of ``day``, with user_id and login_last_dt."""
+    rows = active_matrix(WarehouseAsOf(spark, tables_dir, day)).checkpoint()
+    return cl.clean_matrix(rows, cl.fit_cleaning(rows), matrix_feature_names(), keep=("user_id", "login_last_dt"))
+
+
 def score_active_players(spark: SparkSession, tables_dir: str, day: dt.date = TODAY, store_root: str | None = None,
                          threshold: float = CHURN_THRESHOLD) -> DataFrame:
     """Churn probability and prediction of every active player, by a model trained on the loaded churn tables.
@@ -77,9 +85,43 @@ def score_active_players(spark: SparkSession, tables_dir: str, day: dt.date = TO
     """
     store = open_store(spark, tables_dir, store_root)
     model, _ = model_and_holdout(spark, tables_dir, store.root)
-    rows = active_matrix(WarehouseAsOf(spark, tables_dir, day)).checkpoint()
-    clean = cl.clean_matrix(rows, cl.fit_cleaning(rows), matrix_feature_names(), keep=("user_id", "login_last_dt"))
-    scored = churn_predictions(model, clean, threshold, keep=("user_id", "login_last_dt"))
+    scored = churn_predictions(model, clean_active_players(spark, tables_dir, day), threshold, keep=("user_id", "login_last_dt"))
     scored = scored.withColumn("user_id", F.col("user_id").cast("string")).checkpoint()
     write_delimited(scored.select("user_id", "prediction"), f"{store.root}/predictions/active/{uuid.uuid4().hex}", header=False)
     return scored.select("user_id", "login_last_dt", "probability", "prediction")
+
+
+def feature_effects(model: PipelineModel, rows: DataFrame, typical: dict[str, float], most: int = 3) -> DataFrame:
+    """The ``most`` features that raise each row's churn probability above that of a typical value.
+
+    A feature's effect is the row's probability less the one with only that feature set to its
+    value in ``typical``.  Returns user_id, probability, rank (from 1; ties in the order of
+    ``typical``), feature, value, typical_value and effect.  Rows with one user_id stay apart.
+    """
+    names = list(typical)
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # Variant -1 is the row as it is; variant k has a typical value in feature k.
+    variants = rows.select("*", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))).alias("variant"))
+    changed = [F.when(F.col("variant") == k, F.lit(typical[name])).otherwise(F.col(name)).alias(name) for k, name in enumerate(names)]
+    scored = churn_probability(model, variants.select("row", "variant", *changed), keep=("row", "variant"))
+    own = F.when(F.col("variant") == -1, F.col("probability"))
+    others = F.when(F.col("variant") >= 0, F.struct((-F.col("probability")).alias("raised"), (-F.col("variant")).alias("order")))
+    found = scored.groupBy("row").agg(F.max(own).alias("probability"), F.slice(F.sort_array(F.collect_list(others), False), 1, most).alias("best"))
+    features = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), F.lit(typical[name]).alias("typical_value"))
+                         for name in names])
+    ranked = (found.join(rows.select("row", "user_id", features.alias("features")), "row")
+              .select("user_id", "probability", "features", F.posexplode("best").alias("at", "one")))
+    return ranked.select(
+        F.col("user_id").cast("string").alias("user_id"), "probability", (F.col("at") + 1).alias("rank"),
+        F.expr("inline(array(features[-one.order]))"), (F.col("probability") + F.col("one.raised")).alias("effect"))
+
+
+def explain_churn_scores(spark: SparkSession, tables_dir: str, day: dt.date = TODAY, store_root: str | None = None) -> DataFrame:
+    """Why each active player is at risk: the three features that raise the player's churn probability most.
+
+    They are compared with the median of each feature over all active players.
+    """
+    store = open_store(spark, tables_dir, store_root)
+    model, _ = model_and_holdout(spark, tables_dir, store.root)
+    rows = clean_active_players(spark, tables_dir, day).select("user_id", *MODEL_FEATURES).checkpoint()
+    return feature_effects(model, rows, exact_medians(rows, {name: F.col(name) for name in MODEL_FEATURES}))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from churnkit.operators.model import churn_probability, fit_churn_model
 from churnkit.plans import active_players as ap
 from conftest import RAW_TABLES, as_multiset, duck_rows
 from pyspark.sql import functions as F
@@ -47,3 +48,20 @@ def test_later_rows_change_nothing(spark, sf001, scratch):
         rows.write.parquet(paths[name])
     then = ap.WarehouseAsOf(spark, sf001, ap.TODAY, paths)
     assert as_multiset(map(tuple, ap.active_matrix(now).collect())) == as_multiset(map(tuple, ap.active_matrix(then).collect()))
+
+
+def test_effects_equal_scores_with_one_value_changed(spark):
+    rows = [(k % 37, float(k % 5), float(k * 7 % 11), float(k % 3), int(k % 5 > 2 or k * 7 % 11 > 8)) for k in range(300)]
+    rows = spark.createDataFrame(rows, "user_id long, a double, b double, c double, is_churned int")
+    model, typical = fit_churn_model(rows, ["a", "b", "c"], trees=5), {"a": 2.0, "b": 5.0, "c": 1.0}
+    names = ("user_id", "a", "b", "c")
+    scores = {None: churn_probability(model, rows, keep=names)}
+    scores |= {name: churn_probability(model, rows.withColumn("was", F.col(name)).withColumn(name, F.lit(value)), keep=("user_id", *({"a", "b", "c"} - {name}), "was")).withColumnRenamed("was", name)
+               for name, value in typical.items()}
+    found = {name: {tuple(r[c] for c in names): r.probability for r in frame.collect()} for name, frame in scores.items()}
+    want = []
+    for row in rows.collect():
+        key = tuple(row[c] for c in names)
+        effects = sorted(((found[None][key] - found[name][key], name) for name in typical), key=lambda x: (-x[0], x[1]))
+        want += [(str(row.user_id), found[None][key], rank, name, row[name], typical[name], effect) for rank, (effect, name) in enumerate(effects[:2], 1)]
+    assert as_multiset(map(tuple, ap.feature_effects(model, rows.drop("is_churned"), typical, most=2).collect())) == as_multiset(want)

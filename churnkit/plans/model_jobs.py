@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import evaluation as ev
 from churnkit.operators import sampling as sm
-from churnkit.operators.model import churn_predictions, churn_probability, fit_churn_model
+from churnkit.operators.model import churn_predictions, churn_probability, fit_churn_model, rows_to_fit
 from churnkit.params import CHURN_THRESHOLD, MODEL_FEATURES, SCORE_PERIOD, Period
 from churnkit.plans.feature_jobs import clean_scoring_matrix, clean_training_matrix
 from churnkit.plans.loading import open_store
@@ -35,7 +35,7 @@ def train_and_validate(spark: SparkSession, tables_dir: str, store_root: str | N
     names = matrix_feature_names()
     train = clean.filter(F.col("split") == "train").drop("split")
     holdout = clean.filter(F.col("split") == "holdout").drop("split")
-    balanced = sm.smote_oversample(train, names).checkpoint(eager=True)
+    balanced = rows_to_fit(sm.smote_oversample(train, names), train.count())
     settings = {} if trees is None else {"trees": trees}
     model = fit_churn_model(balanced, MODEL_FEATURES, **settings)
     path = f"{store.root}/models/churn_gbt/{uuid.uuid4().hex}"

@@ -145,12 +145,18 @@ def daily_sessions(match_players: DataFrame, days: Period = DATA_RANGE) -> DataF
     """Match performance per player and day of match start.
 
     Identical rows count once; a rejoin row (same match and player, other values)
-    counts as its own row.  kd is null when the death sum is 0 or null.
+    counts as its own row.  kd is null when the death sum is 0 or null.  Rows meet by player and
+    day, where they are both made distinct and added up, so they are shuffled once.
     """
-    rows = match_players.filter(_in_range("start_ts", days)).distinct()
+    rows = match_players.filter(_in_range("start_ts", days))
+    day = F.to_date("start_ts").alias("log_dt")
+    if rows.isStreaming:  # state is kept by all columns of a row
+        rows = rows.distinct().select("*", day)
+    else:
+        rows = rows.select("*", day).repartition("log_dt", "user_id").distinct()
     kills = F.sum("kills")
     deaths = F.sum("deaths")
-    return rows.groupBy(F.to_date("start_ts").alias("log_dt"), "user_id").agg(
+    return rows.groupBy("log_dt", "user_id").agg(
         F.when(deaths != F.lit(0), kills.cast("double") / deaths.cast("double")).alias("kd"),
         _rate("won").alias("win_rate"),
         _rate("left_early").alias("leavings_rate"),

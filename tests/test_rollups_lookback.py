@@ -127,3 +127,9 @@ def test_shop_currency_normalised(spark):
     got = {r["user_id"]: (r["silver_spent"], r["gold_spent"]) for r in
            ro.daily_shop(spark.createDataFrame(rows, RAW_SCHEMAS["shop_purchases"])).collect()}
     assert got == {7: (10, 3), 8: (0, 0)}
+
+
+def test_sessions_shuffle_match_rows_once(spark):
+    rows = spark.createDataFrame([], RAW_SCHEMAS["match_players"])
+    plan = ro.daily_sessions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

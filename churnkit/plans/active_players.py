@@ -100,17 +100,22 @@ def feature_effects(model: PipelineModel, rows: DataFrame, typical: dict[str, fl
     """
     names = list(typical)
     rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    # Variant -1 is the row as it is; variant k has a typical value in feature k.
-    variants = rows.select("*", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))).alias("variant"))
+    # Variant -1 is the row as it is; variant k has a typical value in feature k.  Where it has that already, both are scored as one.
+    typically = [F.col(name).eqNullSafe(F.lit(typical[name])) for name in names]
+    numbers = F.array_compact(F.array(F.lit(-1), *[F.when(~same, F.lit(k)) for k, same in enumerate(typically)]))
+    unchanged = F.slice(F.array_compact(F.array(*[F.when(same, F.lit(k)) for k, same in enumerate(typically)])), 1, most)
+    variants = rows.select("*", F.explode(numbers).alias("variant"))
     changed = [F.when(F.col("variant") == k, F.lit(typical[name])).otherwise(F.col(name)).alias(name) for k, name in enumerate(names)]
     scored = churn_probability(model, variants.select("row", "variant", *changed), keep=("row", "variant"))
     own = F.when(F.col("variant") == -1, F.col("probability"))
     others = F.when(F.col("variant") >= 0, F.struct((-F.col("probability")).alias("raised"), (-F.col("variant")).alias("order")))
-    found = scored.groupBy("row").agg(F.max(own).alias("probability"), F.slice(F.sort_array(F.collect_list(others), False), 1, most).alias("best"))
+    found = scored.groupBy("row").agg(F.max(own).alias("probability"), F.collect_list(others).alias("changed"))
     features = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), F.lit(typical[name]).alias("typical_value"))
                          for name in names])
-    ranked = (found.join(rows.select("row", "user_id", features.alias("features")), "row")
-              .select("user_id", "probability", "features", F.posexplode("best").alias("at", "one")))
+    same = F.transform("unchanged", lambda k: F.struct((-F.col("probability")).alias("raised"), (-k).alias("order")))
+    best = F.slice(F.sort_array(F.concat("changed", same), False), 1, most)
+    ranked = (found.join(rows.select("row", "user_id", features.alias("features"), unchanged.alias("unchanged")), "row")
+              .select("user_id", "probability", "features", F.posexplode(best).alias("at", "one")))
     return ranked.select(
         F.col("user_id").cast("string").alias("user_id"), "probability", (F.col("at") + 1).alias("rank"),
         F.expr("inline(array(features[-one.order]))"), (F.col("probability") + F.col("one.raised")).alias("effect"))

@@ -65,3 +65,16 @@ def test_effects_equal_scores_with_one_value_changed(spark):
         effects = sorted(((found[None][key] - found[name][key], name) for name in typical), key=lambda x: (-x[0], x[1]))
         want += [(str(row.user_id), found[None][key], rank, name, row[name], typical[name], effect) for rank, (effect, name) in enumerate(effects[:2], 1)]
     assert as_multiset(map(tuple, ap.feature_effects(model, rows.drop("is_churned"), typical, most=2).collect())) == as_multiset(want)
+
+
+def test_a_typical_value_is_not_scored_again(spark, monkeypatch):
+    rows = spark.createDataFrame([(k, float(k % 2), 1.0, float(k % 5 == 0), k % 2) for k in range(60)], "user_id long, a double, b double, c double, is_churned int")
+    model, scored = fit_churn_model(rows, ["a", "b", "c"], trees=2), []
+
+    def counted(model, rows, keep):
+        scored.append(rows.count())
+        return churn_probability(model, rows, keep)
+
+    monkeypatch.setattr(ap, "churn_probability", counted)
+    found = ap.feature_effects(model, rows.drop("is_churned"), {"a": 0.0, "b": 1.0, "c": 0.0})
+    assert found.count() == 3 * 60 and scored == [60 + 30 + 12]

@@ -17,7 +17,7 @@ from churnkit.operators.model import churn_predictions, churn_probability
 from churnkit.params import CHURN_THRESHOLD, MODEL_FEATURES, Period
 from churnkit.plans.loading import open_store
 from churnkit.plans.matrix import build_matrix, matrix_feature_names
-from churnkit.plans.validation import model_and_holdout
+from churnkit.plans.validation import model_and_holdout, side_by_side
 from churnkit.session import ensure_checkpoint_dir
 from churnkit.sources.delimited import write_delimited
 from churnkit.sources.warehouse import Warehouse
@@ -77,6 +77,16 @@ def clean_active_players(spark: SparkSession, tables_dir: str, day: dt.date = TO
     return cl.clean_matrix(rows, cl.fit_cleaning(rows), matrix_feature_names(), keep=("user_id", "login_last_dt"))
 
 
+def model_and_active_players(spark: SparkSession, tables_dir: str, day: dt.date, store_root: str) -> tuple[PipelineModel, DataFrame]:
+    """A model trained on the loaded tables, and the rows to score.
+
+    Both are made at once, since boosted trees are a long row of short jobs that leave cores idle.
+    """
+    ensure_checkpoint_dir(spark)
+    return tuple(side_by_side(spark, lambda make: make(), [
+        lambda: model_and_holdout(spark, tables_dir, store_root)[0], lambda: clean_active_players(spark, tables_dir, day)]))
+
+
 def score_active_players(spark: SparkSession, tables_dir: str, day: dt.date = TODAY, store_root: str | None = None,
                          threshold: float = CHURN_THRESHOLD) -> DataFrame:
     """Churn probability and prediction of every active player, by a model trained on the loaded churn tables.
@@ -84,8 +94,8 @@ def score_active_players(spark: SparkSession, tables_dir: str, day: dt.date = TO
     Predictions are also written as ``user_id;prediction`` lines.
     """
     store = open_store(spark, tables_dir, store_root)
-    model, _ = model_and_holdout(spark, tables_dir, store.root)
-    scored = churn_predictions(model, clean_active_players(spark, tables_dir, day), threshold, keep=("user_id", "login_last_dt"))
+    model, rows = model_and_active_players(spark, tables_dir, day, store.root)
+    scored = churn_predictions(model, rows, threshold, keep=("user_id", "login_last_dt"))
     scored = scored.withColumn("user_id", F.col("user_id").cast("string")).checkpoint()
     write_delimited(scored.select("user_id", "prediction"), f"{store.root}/predictions/active/{uuid.uuid4().hex}", header=False)
     return scored.select("user_id", "login_last_dt", "probability", "prediction")
@@ -127,6 +137,6 @@ def explain_churn_scores(spark: SparkSession, tables_dir: str, day: dt.date = TO
     They are compared with the median of each feature over all active players.
     """
     store = open_store(spark, tables_dir, store_root)
-    model, _ = model_and_holdout(spark, tables_dir, store.root)
-    rows = clean_active_players(spark, tables_dir, day).select("user_id", *MODEL_FEATURES).checkpoint()
+    model, players = model_and_active_players(spark, tables_dir, day, store.root)
+    rows = players.select("user_id", *MODEL_FEATURES).checkpoint()
     return feature_effects(model, rows, exact_medians(rows, {name: F.col(name) for name in MODEL_FEATURES}))

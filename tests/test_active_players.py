@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 from churnkit.operators.model import churn_probability, fit_churn_model
 from churnkit.plans import active_players as ap
@@ -78,3 +79,10 @@ def test_a_typical_value_is_not_scored_again(spark, monkeypatch):
     monkeypatch.setattr(ap, "churn_probability", counted)
     found = ap.feature_effects(model, rows.drop("is_churned"), {"a": 0.0, "b": 1.0, "c": 0.0})
     assert found.count() == 3 * 60 and scored == [60 + 30 + 12]
+
+
+def test_the_model_is_trained_while_players_are_gathered(spark, monkeypatch):
+    together = threading.Barrier(2)  # fails unless both have begun
+    monkeypatch.setattr(ap, "model_and_holdout", lambda *_: (together.wait(60) >= 0 and "model", None))
+    monkeypatch.setattr(ap, "clean_active_players", lambda *_: together.wait(60) >= 0 and "players")
+    assert ap.model_and_active_players(spark, "tables", ap.TODAY, "store") == ("model", "players")

@@ -6,13 +6,13 @@ import hashlib
 import os
 import re
 import struct
-from functools import cached_property
 
 import numpy as np
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
+MARKS = ",.;:!?#*$%&|<>"  # never part of a letter's token
 
 
 def vocabulary(file: str, folder: str | None = None) -> str:
@@ -45,11 +45,13 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.held = held
         self.pieces: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.alphabet = _byte_alphabet()
         self.keeps_space = self._whole(" a") != self._whole("a")
         space = r"[^\S\x1c-\x1f]"  # as the library sees it
         self.cut = re.compile(rf"{space}*[\S\x1c-\x1f]+|{space}+").findall
+        self.cut_plain = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE).tobytes()
@@ -66,28 +68,38 @@ class PieceEncoder:
 
     def _piece(self, piece: str) -> bytes:
         word, mark = piece[1:], b""
-        if piece[0] == " " and word[-1:] in ",.;:!?":
-            word, mark = word[:-1], self.marks.get(word[-1:], b"")
+        if piece[0] == " " and word[-1:] in MARKS:
+            word = word.rstrip(MARKS)
+            mark = self._marks(piece[1 + len(word) :])
         if piece[0] in " \n" and word.isalpha():
             normal = self._normal(word)
             if normal.isalpha():
                 if piece[0] == "\n":
-                    return self.marks["\n"] + self._model(normal)
+                    return self._marks("\n") + self._model(normal)
                 known = self.pieces.get(" " + word)
                 if known is None:
                     known = self.pieces[" " + word] = self._model(" " * self.keeps_space + normal)
                 return known + mark
         return self._whole(piece)
 
-    @cached_property
-    def marks(self) -> dict[str, bytes]:
-        return {mark: self._whole(mark) for mark in ",.;:!?\n"}
+    def _marks(self, run: str) -> bytes:
+        """Ids of a line end or of the marks after a word, which are a part of their own; short runs are remembered."""
+        known = self.runs.get(run)
+        if known is None:
+            known = self._whole(run)
+            if len(run) <= 3:
+                self.runs[run] = known
+        return known
+
+    def _pieces(self, text: str) -> list[str]:
+        """The text's pieces; most texts have no white space but spaces and line ends, which are found faster."""
+        return (self.cut_plain if text.replace("\n", "").isprintable() else self.cut)(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.pieces) > self.held:
             self.pieces.clear()
-        cut = [None if any(s in text for s in self.special) else self.cut(text) for text in texts]
+        cut = [None if any(s in text for s in self.special) else self._pieces(text) for text in texts]
         for piece in set().union(*filter(None, cut)) - self.pieces.keys():
             self.pieces[piece] = self._piece(piece)
         return [self._whole(text) if own is None else b"".join(map(self.pieces.__getitem__, own))

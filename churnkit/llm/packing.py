@@ -92,19 +92,16 @@ def _packed_pieces(frames: Iterator[pd.DataFrame], content: str, end_id: int, li
         return out
 
     for frame in frames:
-        texts = [t if isinstance(t, str) else "" for t in frame.text]
-        for at in range(0, len(texts), 500):
-            for key, ids in zip(frame.doc_id[at : at + 500], encoder(content).encode(texts[at : at + 500]), strict=True):
-                ids += end
-                for piece, start in enumerate(range(0, len(ids), width)):
-                    own = ids[start : start + width]
-                    rows.append((key, piece, start // 4, len(own) // 4, own))
-                size += len(ids) // 4
-                if size >= block_tokens:
-                    done = block()
-                    yield done
-                    bins, rows, size = int(done.bin.max()) + 1, [], 0
-    encoder(content).pieces.clear()
+        for key, ids in zip(frame.doc_id, encoder(content).encode_all(frame.text), strict=True):
+            ids += end
+            for piece, start in enumerate(range(0, len(ids), width)):
+                own = ids[start : start + width]
+                rows.append((key, piece, start // 4, len(own) // 4, own))
+            size += len(ids) // 4
+            if size >= block_tokens:
+                done = block()
+                yield done
+                bins, rows, size = int(done.bin.max()) + 1, [], 0
     if rows:
         yield block()
 

@@ -82,19 +82,16 @@ def _segments(frames: Iterator[pd.DataFrame], content: str, end_id: int) -> Iter
                               "starts": starts, "levels": levels}])
 
     for frame in frames:
-        texts = [t if isinstance(t, str) else "" for t in frame.text]
         keys = [None if pd.isna(k) else int(k) for k in frame.doc_id]
-        for at in range(0, len(texts), 500):
-            for key, found in zip(keys[at : at + 500], encoder(content).encode(texts[at : at + 500]), strict=True):
-                doc_ids.append(key)
-                starts.append(size)
-                ids += [found, end]
-                size += len(found) // 4 + 1
-                if size >= SEGMENT_TOKENS:
-                    yield segment()
-                    made, first = made + 1, first + size
-                    ids, doc_ids, starts, size = [], [], [], 0
-    encoder(content).pieces.clear()
+        for key, found in zip(keys, encoder(content).encode_all(frame.text), strict=True):
+            doc_ids.append(key)
+            starts.append(size)
+            ids += [found, end]
+            size += len(found) // 4 + 1
+            if size >= SEGMENT_TOKENS:
+                yield segment()
+                made, first = made + 1, first + size
+                ids, doc_ids, starts, size = [], [], [], 0
     if doc_ids:
         yield segment()
 

@@ -181,3 +181,15 @@ def test_letters_of_all_scripts_get_the_librarys_ids(file):
     letters = [chr(code) for code in range(0x41, 0x20000) if chr(code).isalpha() and not 0x3400 <= code <= 0xD7FF]
     texts = [f"in {letter}stanbul a{letter}, {letter}.\n{letter}b" for letter in letters[::7] + ["İ", "בּ", "क़"]]
     assert encoder.encode(texts) == [encoder._whole(text) for text in texts]
+
+
+@pytest.mark.parametrize("file", [tokens.WORD_VOCABULARY, tokens.BYTE_VOCABULARY])
+def test_words_are_encoded_once_for_all_texts(file, monkeypatch):
+    encoder = tokens.PieceEncoder(tokens.vocabulary(file), held=6)
+    asked = []
+    letters = encoder._letters
+    monkeypatch.setattr(encoder, "_letters", lambda words: asked.extend(words) or letters(words))
+    texts = ["A river bends, a river", None, "a bends river. river;", "a b c d e f g, h"]
+    assert list(encoder.encode_all(texts, chars=1)) == [encoder._whole(text or "") for text in texts]
+    assert asked[:3] == [" river", " bends", " a"] and asked.count(" river") == 1
+    assert len(encoder.known) <= 7

@@ -27,6 +27,8 @@ SEGMENT_CHARS = 1_200_000
 SEGMENT = ("segment long, doc_ids array<bigint>, starts array<int>, n_words int, terms binary, "
            "first binary, places binary")
 PLACE = "<u4"
+# A segment is a megabyte or more: unless sizes are checked after each row, a hundred are compressed as one page in memory.
+SIZE_CHECKS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 def _word_bytes() -> bytes:
@@ -75,7 +77,7 @@ def _segments(frames: Iterator[pd.DataFrame], chars: int) -> Iterator[pd.DataFra
 def build_index(docs: DataFrame, path: str, chars: int = SEGMENT_CHARS) -> None:
     """Write the postings of every whole text (null: no words), in segments of about ``chars`` characters."""
     rows = docs.select(docs.doc_id.cast("long").alias("doc_id"), docs.text)
-    rows.mapInPandas(lambda frames: _segments(frames, chars), SEGMENT).write.parquet(path)
+    rows.mapInPandas(lambda frames: _segments(frames, chars), SEGMENT).write.options(**SIZE_CHECKS).parquet(path)
 
 
 def indexed_documents(spark: SparkSession, path: str) -> DataFrame:

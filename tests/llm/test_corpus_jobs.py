@@ -193,3 +193,16 @@ def test_words_are_encoded_once_for_all_texts(file, monkeypatch):
     assert list(encoder.encode_all(texts, chars=1)) == [encoder._whole(text or "") for text in texts]
     assert asked[:3] == [" river", " bends", " a"] and asked.count(" river") == 1
     assert len(encoder.known) <= 7
+
+
+def test_large_segments_are_written_as_pages_of_their_own(spark, scratch):
+    docs = spark.range(3).selectExpr("id AS doc_id", "repeat('a ', 300000) AS text").coalesce(1)
+    phrase_index.build_index(docs, f"{scratch}/pages", chars=100)
+    file = spark.read.parquet(f"{scratch}/pages").inputFiles()[0]
+    java = spark._jvm.org.apache
+    path = java.hadoop.fs.Path(file)
+    reader = java.parquet.hadoop.ParquetFileReader.open(java.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration()))
+    columns = [column for block in reader.getFooter().getBlocks() for column in block.getColumns()]
+    pages = sum(reader.readOffsetIndex(column).getPageCount() for column in columns if column.getPath().toDotString() == "places")
+    reader.close()
+    assert pages == 3

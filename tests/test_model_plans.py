@@ -61,3 +61,15 @@ def test_stored_matrices_are_never_taken_over(spark, sf0001, scratch):
     again = feature_jobs.scoring_feature_matrix(spark, sf0001, store_root=scratch)
     assert sorted(r["user_id"] for r in again.collect()) == sorted(r["user_id"] for r in first.collect())
     assert set(again.inputFiles()).isdisjoint(first.inputFiles())
+
+
+def test_events_of_other_players_are_dropped_before_any_shuffle(spark, sf0001):
+    """Also where Spark, by its own estimate, would send no table to all executors."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = build_matrix(Warehouse(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    assert len(joins) == 8  # one for each daily table; matches shared with reported players are read twice

@@ -101,3 +101,11 @@ def test_standardizer_centres_and_scales(spark):
     scaler = fit_standardizer(df, ["x", "c"])
     got = {r["user_id"]: (r["x"], r["c"]) for r in scaler.apply(df).collect()}
     assert got == {"a": (-1.0, 0.0), "b": (1.0, 0.0)}
+
+
+def test_both_middle_values_come_from_one_sketch(spark, monkeypatch):
+    sketch, asked = F.percentile_approx, []
+    monkeypatch.setattr(F, "percentile_approx", lambda *of: asked.append(of) or sketch(*of))
+    rows = spark.createDataFrame([(float(k), float(k * k)) for k in range(40)], "a double, b double")
+    assert exact_medians(rows, {"a": F.col("a"), "b": F.col("b")}) == {"a": 19.5, "b": (19 * 19 + 20 * 20) / 2}
+    assert len(asked) == 2

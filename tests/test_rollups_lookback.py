@@ -133,3 +133,22 @@ def test_sessions_shuffle_match_rows_once(spark):
     rows = spark.createDataFrame([], RAW_SCHEMAS["match_players"])
     plan = ro.daily_sessions(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_value_is_collected_once_whatever_the_number_of_windows(spark):
+    cohort = spark.createDataFrame([], "user_id long, login_last_dt date")
+    daily = spark.createDataFrame([], "user_id long, log_dt date, kd double")
+
+    def collected(windows):
+        return lookback_means(cohort, daily, ["kd"], windows)._jdf.queryExecution().executedPlan().toString().count("collect_list(")
+
+    assert collected(WINDOWS) == collected(WINDOWS[:1]) > 0
+
+
+def test_days_count_in_every_window_they_lie_in(spark):
+    cohort = spark.createDataFrame([(1, D(2019, 9, 30)), (2, D(2019, 9, 30))], "user_id long, login_last_dt date")
+    days = [(1, D(2019, 9, 30), 1.0, 2), (1, D(2019, 9, 29), 2.0, None), (1, D(2019, 9, 27), 9.0, 5), (1, D(2019, 9, 26), 4.0, 6), (2, D(2019, 9, 27), 1.0, 1)]
+    daily = spark.createDataFrame(days, "user_id long, log_dt date, a double, b int")
+    found = lookback_means(cohort, daily, ["a", "b"], ((1, 2), (2, 3), (5, 6)))
+    assert found.columns == ["user_id", "a_1", "a_2", "a_3", "b_1", "b_2", "b_3"]
+    assert sorted(map(tuple, found.collect())) == [(1, 1.5, 2.0, 4.0, 2.0, None, 6.0), (2, *[None] * 6)]
